@@ -3,10 +3,12 @@
 ``assign_row_ids`` numbers rows 0, 1, 2, ... in ascending order of key columns
 that are unique together. Rows are range-partitioned on the key and sorted
 within each partition, which gives every row its partition number and local
-index. Partition sizes (one row per partition, so bounded by the partition
-count) are turned into offsets and joined back by broadcast. The range
-partitioning is one shuffle whose output both branches reuse, and with a total
-order the numbering does not depend on how the input was partitioned.
+index. That numbered form is checkpointed to the session's checkpoint folder,
+so the partition sizes and the rows they number come from the same materialized
+partitions even if an executor is lost and work is recomputed. Partition sizes
+(one row per partition, so bounded by the partition count) are turned into
+offsets and joined back by broadcast. With a total order the numbering does not
+depend on how the input was partitioned.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestar.session import checkpoint_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -33,6 +37,8 @@ def assign_row_ids(df: DataFrame, order_by: list[Column | str], id_col: str = "i
     order = [_as_col(c) for c in order_by]
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     ranged = ranged.withColumn("_mid", F.monotonically_increasing_id())
+    checkpoint_root(spark)
+    ranged = ranged.checkpoint(eager=True)
     ranged = ranged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     )
