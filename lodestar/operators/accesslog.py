@@ -1,9 +1,10 @@
 """Access-log statistics: requests and bytes per (client ip, user, request).
 
-Lines are parsed with built-in regular-expression extraction (Java syntax, the
-pattern compiled once per task), and the statistics are a group-by with
-map-side combining: a client sending a tenth of all lines costs one partial row
-per map task before the shuffle.
+Lines are parsed with built-in regular expressions (Java syntax, compiled once
+per task): one pass tests the match and one pass rewrites a matching line into
+its nine groups. The statistics are a group-by with map-side combining: a
+client sending a tenth of all lines costs one partial row per map task before
+the shuffle.
 """
 
 from __future__ import annotations
@@ -11,32 +12,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.functions.accesslog import access_log_group, access_log_matched, bytes_or_null
+from lodestar.functions.accesslog import access_log_field, access_log_matched, access_log_pieces, bytes_or_null
 
 FIELDS = ["ip", "ident", "user", "time", "request", "status", "bytes", "referrer", "agent"]
 
 
+def _with_pieces(lines: DataFrame, col: str) -> DataFrame:
+    matched = access_log_matched(col)
+    return lines.select(
+        F.col(col).alias("value"), matched.alias("matched"),
+        F.when(matched, access_log_pieces(col)).alias("_pieces"),
+    )
+
+
 def parse_access_log(lines: DataFrame, col: str = "value") -> DataFrame:
     """Every line with ``matched`` and its nine combined-log fields; NULL fields
     for lines that do not parse. The user keeps its quotes, the time its zone."""
-    v = F.col(col)
-    matched = access_log_matched(v)
+    parsed = _with_pieces(lines, col)
+    p = F.col("_pieces")
 
     def field(name: str):
-        return F.when(matched, access_log_group(v, name))
+        return F.when(F.col("matched"), access_log_field("value", p, name))
 
-    return lines.select(
-        v.alias("value"),
-        matched.alias("matched"),
-        field("ip").alias("ip"),
-        field("ident").alias("ident"),
-        field("user").alias("user"),
-        field("time").alias("time"),
-        field("request").alias("request"),
+    return parsed.select(
+        "value", "matched",
+        field("ip").alias("ip"), field("ident").alias("ident"), field("user").alias("user"),
+        field("time").alias("time"), field("request").alias("request"),
         field("status").cast("int").alias("status"),
-        F.when(matched, bytes_or_null(access_log_group(v, "bytes_text"))).alias("bytes"),
-        field("referrer").alias("referrer"),
-        field("agent").alias("agent"),
+        bytes_or_null(field("bytes_text")).alias("bytes"),
+        field("referrer").alias("referrer"), field("agent").alias("agent"),
     )
 
 
@@ -47,17 +51,20 @@ def access_log_stats(lines: DataFrame, col: str = "value") -> DataFrame:
     bytes that are not all digits count as 0. The counts add up to the number
     of input lines.
     """
-    v = F.col(col)
-    matched = access_log_matched(v)
-    user = access_log_group(v, "user")
-    keyed = matched & (F.lower(user) != "-")
-    bytes_value = F.coalesce(F.when(matched, bytes_or_null(access_log_group(v, "bytes_text"))), F.lit(0).cast("bigint"))
-    rows = lines.select(
-        F.when(keyed, access_log_group(v, "ip")).alias("ip"),
-        F.when(keyed, user).alias("user"),
-        F.when(keyed, access_log_group(v, "request")).alias("request"),
-        bytes_value.alias("_bytes"),
+    parsed = _with_pieces(lines, col)
+    p = F.col("_pieces")
+    fields = parsed.select(
+        "matched",
+        access_log_field("value", p, "ip").alias("_ip"),
+        access_log_field("value", p, "user").alias("_user"),
+        access_log_field("value", p, "request").alias("_request"),
+        access_log_field("value", p, "bytes_text").alias("_bytes_text"),
     )
-    return rows.groupBy("ip", "user", "request").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("_bytes").alias("bytes")
+    keyed = F.col("matched") & (F.lower("_user") != "-")
+    rows = fields.select(
+        F.when(keyed, F.col("_ip")).alias("ip"),
+        F.when(keyed, F.col("_user")).alias("user"),
+        F.when(keyed, F.col("_request")).alias("request"),
+        F.coalesce(F.when(F.col("matched"), bytes_or_null(F.col("_bytes_text"))), F.lit(0).cast("bigint")).alias("_b"),
     )
+    return rows.groupBy("ip", "user", "request").agg(F.count(F.lit(1)).alias("n"), F.sum("_b").alias("bytes"))

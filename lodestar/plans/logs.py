@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lodestar.operators import accesslog as ops
 from lodestar.session import new_work_dir
 from lodestar.sources import text
-from lodestar.sources.tables import read_table
+from lodestar.sources.tables import read_table, spread
 
 REPLICA_COPIES = 8
 COPY_FILES = 8
@@ -17,12 +17,17 @@ def _lines(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "access_lines")
 
 
+def _parse_input(spark: SparkSession, tables: str) -> DataFrame:
+    """Log lines spread over all cores: parsing long lines is CPU-bound."""
+    return spread(_lines(spark, tables))
+
+
 def access_log_fields(spark: SparkSession, tables: str) -> DataFrame:
-    return ops.parse_access_log(_lines(spark, tables))
+    return ops.parse_access_log(_parse_input(spark, tables))
 
 
 def access_log_report(spark: SparkSession, tables: str) -> DataFrame:
-    return ops.access_log_stats(_lines(spark, tables))
+    return ops.access_log_stats(_parse_input(spark, tables))
 
 
 def replicated_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -40,5 +45,5 @@ def text_copy(spark: SparkSession, tables: str) -> DataFrame:
 def run_log_job(spark: SparkSession, log_location: str, output: str) -> DataFrame:
     """The log job: request count and byte total per (ip, user, request) over the
     text files at ``log_location``, written to ``output`` as Parquet."""
-    ops.access_log_stats(text.text_scan(spark, log_location)).write.mode("errorifexists").parquet(output)
+    ops.access_log_stats(spread(text.text_scan(spark, log_location))).write.mode("errorifexists").parquet(output)
     return spark.read.parquet(output)

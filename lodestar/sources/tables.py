@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(folder: str, name: str) -> str:
@@ -22,3 +23,17 @@ def stream_glob(path: str) -> str:
     """
     head, _, tail = path.rstrip("/").rpartition("/")
     return f"{head}/{{{tail}}}" if head else f"{{{tail}}}"
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread rows over the cluster's cores when the source gives fewer splits.
+
+    For CPU-heavy per-row work (regular expressions over long lines) on inputs
+    that arrive as a few large files. Rows are hash-partitioned on their
+    position in the scan, which is stable when a task is retried, so there is
+    no sort and no skew. Inputs that already have enough splits are unchanged.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, F.monotonically_increasing_id())
