@@ -75,10 +75,15 @@ def slot_values(obs: DataFrame, key: str, start: dt.date, end: dt.date, step_day
 
 
 def series_long(obs: DataFrame, key: str, start: dt.date, end: dt.date, step_days: int = 1) -> DataFrame:
-    """One row per (observed key, index day) with the slot value or NULL."""
-    keys = obs.select(key).distinct()
-    grid = time_grid(keys, key, start, end, step_days)
-    return grid.join(slot_values(obs, key, start, end, step_days), [key, "day"], "left")
+    """One row per (observed key, index day) with the slot value or NULL.
+
+    The wide vectors of :func:`series_align` are exploded next to the index days,
+    so the long form needs no join against a key-by-day grid.
+    """
+    days = index_days(start, end, step_days)
+    wide = series_align(obs, key, start, end, step_days)
+    pairs = F.arrays_zip(days.alias("day"), F.col("values").alias("value"))
+    return wide.select(key, F.explode(pairs).alias("_p")).select(key, "_p.day", "_p.value")
 
 
 def series_align(obs: DataFrame, key: str, start: dt.date, end: dt.date, step_days: int = 1) -> DataFrame:
