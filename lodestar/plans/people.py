@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.functions.dates import iso_utc
 from lodestar.session import new_work_dir
 from lodestar.sources import keyed
 from lodestar.sources.tables import read_table
@@ -27,14 +26,12 @@ def people_by_name(spark: SparkSession, tables: str, name: str = LOOKUP_NAME) ->
 
 def people_lines(people: DataFrame) -> DataFrame:
     """``(id, value)``: '{id: 1, name: Ann, birth_date: 1980-01-02T00:00:00Z}', NULLs as 'null'."""
-    line = F.format_string("{id: %s, name: %s, birth_date: %s}", F.col("id").cast("string"), F.col("name"),
-                           iso_utc("birth_date"))
-    return people.select("id", line.alias("value"))
+    return keyed.row_lines(people.select("id", "name", "birth_date"), key="id")
 
 
 def people_export_text(spark: SparkSession, tables: str) -> DataFrame:
     """Export every people row as a text line and read the export back."""
     out = new_work_dir(spark, "people-export")
-    people_lines(read_table(spark, tables, "people")).select("value").write.text(out)
+    keyed.table_export_text(read_table(spark, tables, "people").select("id", "name", "birth_date"), out)
     lines = spark.read.text(out)
     return lines.select(F.regexp_extract("value", r"^\{id: (-?\d+),", 1).cast("bigint").alias("id"), "value")

@@ -59,6 +59,12 @@ def collection_read(spark: SparkSession, location: str, id_col: str = "id", fmt:
     return keyed.keyed_read(spark, location, [id_col], fmt=fmt)
 
 
+def normalize_timestamps(docs: DataFrame, col: str, source_tz: str = "UTC") -> DataFrame:
+    """Rewrite Java ``Date.toString`` text in ``col`` as ISO-8601 UTC to the second
+    (NULL for other layouts and impossible dates)."""
+    return docs.withColumn(col, java_date_to_iso_utc(col, source_tz))
+
+
 def normalized_json_lines(docs: DataFrame, time_col: str = "posted", source_tz: str = "UTC",
                           id_col: str = "id") -> DataFrame:
     """``(id, value)``: each document as one JSON object, ``time_col`` rewritten as

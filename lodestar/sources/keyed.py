@@ -74,3 +74,25 @@ def keyed_scan(df: DataFrame, where: Column | None = None, columns: list[str] |
     if where is not None:
         df = df.where(where)
     return df.select(*columns) if columns else df
+
+
+def row_lines(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Each row as one text line '{col: value, ...}' in column order.
+
+    Timestamps are written as 'yyyy-MM-ddTHH:mm:ssZ' in UTC and NULL as the text
+    ``null``. With ``key``, the key column is kept next to the line.
+    """
+    from lodestar.functions.dates import iso_utc
+
+    parts = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        text = iso_utc(c) if field.dataType.typeName() in ("timestamp", "timestamp_ntz") else c.cast("string")
+        parts.append(F.format_string(f"{field.name}: %s", text))
+    line = F.concat(F.lit("{"), F.concat_ws(", ", *parts), F.lit("}"))
+    return df.select(*([key] if key else []), line.alias("value"))
+
+
+def table_export_text(df: DataFrame, location: str) -> None:
+    """Write every row of a keyed table as one text line (see :func:`row_lines`)."""
+    row_lines(df).write.mode("errorifexists").text(location)

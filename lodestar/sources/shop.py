@@ -36,6 +36,24 @@ def read_lines_with_file(spark: SparkSession, location: str, root: str | None =
     return lines
 
 
+def delimited_scan(lines: DataFrame, columns: list[str], skip_containing: str | None = HEADER_MARKER,
+                   sep: str = ",", col: str = "value") -> DataFrame:
+    """Split unquoted delimited lines into text columns.
+
+    Lines containing ``skip_containing`` are dropped as headers; lines with fewer
+    pieces than ``columns`` are dropped; pieces past the last column are ignored.
+    Values are kept exactly as written.
+    """
+    body = lines if skip_containing is None else lines.where(~F.col(col).contains(skip_containing))
+    p = F.split(F.col(col), _quote(sep), -1)
+    rows = body.select(*[_piece(p, i).alias(c) for i, c in enumerate(columns)], F.size(p).alias("_n"))
+    return rows.where(F.col("_n") >= len(columns)).drop("_n")
+
+
+def _quote(sep: str) -> str:
+    return "\\Q" + sep + "\\E"
+
+
 def files_under(lines: DataFrame, prefix: str) -> DataFrame:
     """Lines of files whose name starts with ``prefix`` (pushed to the scan as a filter)."""
     return lines.where(F.col("file").startswith(prefix))
@@ -93,7 +111,4 @@ def order_rejects(lines: DataFrame, header_marker: str = HEADER_MARKER) -> DataF
 def view_scan(lines: DataFrame, header_marker: str = HEADER_MARKER) -> DataFrame:
     """Six text columns per view line; header lines, short lines and lines with an
     empty user are dropped. Values are the pieces exactly as written."""
-    body = lines.where(~F.col("value").contains(header_marker))
-    p = F.split(F.col("value"), ",", -1)
-    rows = body.select(*[_piece(p, i).alias(c) for i, c in enumerate(VIEW_COLUMNS)], F.size(p).alias("_n"))
-    return rows.where((F.col("_n") >= len(VIEW_COLUMNS)) & (F.col("userid") != "")).drop("_n")
+    return delimited_scan(lines, VIEW_COLUMNS, header_marker).where(F.col("userid") != "")

@@ -37,3 +37,11 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, F.monotonically_increasing_id())
+
+
+def sql_over_views(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
+    """Run SQL over DataFrames named by keyword, e.g. ``{orders}`` in ``query``.
+
+    The names are bound for this query only; no session-wide view is left behind.
+    """
+    return spark.sql(query, **tables)

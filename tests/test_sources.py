@@ -62,3 +62,43 @@ def test_document_scan_applies_declared_schema(spark, scratch):
 def test_constant_columns_for_inserts(spark):
     rows = jdbc.with_constants(spark.createDataFrame([("x",), ("",)], "name string"), {"value": "abcd"}).collect()
     assert [tuple(r) for r in rows] == [("x", "abcd"), ("", "abcd")]
+
+
+def test_generic_delimited_scan(spark):
+    from lodestar.sources.shop import delimited_scan
+
+    lines = spark.createDataFrame([("h1;h2",), ("a;b;c",), ("x",), ("p;;",)], "value string")
+    got = [tuple(r) for r in delimited_scan(lines, ["c1", "c2"], skip_containing="h1", sep=";").collect()]
+    assert got == [("a", "b"), ("p", "")]
+
+
+def test_sql_over_named_frames(spark):
+    from lodestar.sources.tables import sql_over_views
+
+    orders = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
+    assert sql_over_views(spark, "SELECT count(*) AS n FROM {orders} WHERE id > 1", orders=orders).first().n == 1
+
+
+def test_row_lines_export(spark, scratch):
+    import datetime as dt
+
+    from lodestar.sources import keyed
+
+    df = spark.createDataFrame([(1, None, dt.datetime(2016, 1, 2, 3, 4, 5))], "id bigint, name string, at timestamp")
+    keyed.table_export_text(df, os.path.join(scratch, "rows"))
+    assert [r.value for r in spark.read.text(os.path.join(scratch, "rows")).collect()] == [
+        "{id: 1, name: null, at: 2016-01-02T03:04:05Z}"]
+
+
+def test_keyword_filter_and_union(spark):
+    from lodestar.operators.text import keyword_filter, union_all
+
+    df = spark.createDataFrame([("ERROR x",), ("IOException",), ("error",), (None,)], "v string")
+    assert [r.v for r in keyword_filter(df, "v", ["ERROR", "Exception"]).collect()] == ["ERROR x", "IOException"]
+    assert [r.v for r in keyword_filter(df, "v", ["ERROR", "Exception"], negate=True).collect()] == ["error"]
+    assert union_all(df, df, df).count() == 12
+
+
+def test_normalize_timestamps(spark):
+    docs = spark.createDataFrame([("1", "Thu May 05 09:06:52 CST 2016")], "id string, posted string")
+    assert documents.normalize_timestamps(docs, "posted", "Asia/Taipei").first().posted == "2016-05-05T01:06:52Z"
