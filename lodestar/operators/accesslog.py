@@ -68,3 +68,24 @@ def access_log_stats(lines: DataFrame, col: str = "value") -> DataFrame:
         F.coalesce(F.when(F.col("matched"), bytes_or_null(F.col("_bytes_text"))), F.lit(0).cast("bigint")).alias("_b"),
     )
     return rows.groupBy("ip", "user", "request").agg(F.count(F.lit(1)).alias("n"), F.sum("_b").alias("bytes"))
+
+
+# Layout of the time field: day/month name/year:clock zone, e.g. 26/May/2015:05:20:23 +0800.
+LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
+
+
+def hourly_traffic(lines: DataFrame, col: str = "value") -> DataFrame:
+    """``(hour, n, bytes)``: requests and bytes per hour of the logged instant.
+
+    Each line's time is read with its own zone, so lines logged in different
+    zones land in the same UTC hour. Lines that do not parse, or whose time does
+    not, are left out; bytes that are not all digits count as 0.
+    """
+    parsed = _with_pieces(lines, col).where("matched")
+    p = F.col("_pieces")
+    at = F.try_to_timestamp(access_log_field("value", p, "time"), F.lit(LOG_TIME_FORMAT))
+    rows = parsed.select(
+        F.date_trunc("hour", at).alias("hour"),
+        F.coalesce(bytes_or_null(access_log_field("value", p, "bytes_text")), F.lit(0).cast("bigint")).alias("_b"),
+    ).where(F.col("hour").isNotNull())
+    return rows.groupBy("hour").agg(F.count(F.lit(1)).alias("n"), F.sum("_b").alias("bytes"))

@@ -75,6 +75,11 @@ def forecast_accuracy(spark: SparkSession, tables: str) -> DataFrame:
     return ops.forecast_accuracy(ops.purchase_forecast(profiles), profiles)
 
 
+def forecast_by_store(spark: SparkSession, tables: str) -> DataFrame:
+    profiles = _profiles(spark, tables)
+    return ops.forecast_by_store(ops.purchase_forecast(profiles), profiles)
+
+
 def holdout_lookup(spark: SparkSession, tables: str) -> DataFrame:
     orders = _orders(spark, tables)
     return ops.holdout_lookup(orders, ops.purchase_forecast(ops.monthly_profiles(orders)))

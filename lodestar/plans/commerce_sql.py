@@ -102,6 +102,14 @@ SELECT CAST(count(*) FILTER (WHERE f.store = s.store) AS BIGINT) AS hits, CAST(c
 FROM f LEFT JOIN s ON f.userid = s.userid
 """
 
+FORECAST_BY_STORE = f"""
+WITH f AS ({PURCHASE_FORECAST}),
+s AS (SELECT userid, store FROM ({MONTHLY_PROFILES}) p WHERE period = '2015-09')
+SELECT f.store, CAST(count(*) AS BIGINT) AS forecasts,
+       CAST(count(*) FILTER (WHERE f.store = s.store) AS BIGINT) AS hits
+FROM f LEFT JOIN s ON f.userid = s.userid GROUP BY f.store
+"""
+
 HOLDOUT_LOOKUP = f"""
 SELECT o.storeid, o.orderno, o.datestime, o.amt, o.userid,
        f.store AS forecast_store, f.avg_n AS forecast_n, f.avg_amt AS forecast_amt
@@ -127,6 +135,7 @@ REFERENCE_SQL = {
     "purchase_forecast": PURCHASE_FORECAST,
     "unforecast_buyers": UNFORECAST_BUYERS,
     "forecast_accuracy": FORECAST_ACCURACY,
+    "forecast_by_store": FORECAST_BY_STORE,
     "holdout_lookup": HOLDOUT_LOOKUP,
     "june_view_dates": JUNE_VIEW_DATES,
 }

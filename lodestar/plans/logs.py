@@ -30,6 +30,11 @@ def access_log_report(spark: SparkSession, tables: str) -> DataFrame:
     return ops.access_log_stats(_parse_input(spark, tables))
 
 
+def access_log_hourly(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests and bytes per UTC hour of the logged time, for traffic reports."""
+    return ops.hourly_traffic(_parse_input(spark, tables))
+
+
 def replicated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """The log multiplied into ``REPLICA_COPIES`` numbered copies, for load tests."""
     return text.replicate(_lines(spark, tables).select("value"), REPLICA_COPIES)

@@ -37,6 +37,13 @@ SELECT ip, user, request, CAST(count(*) AS BIGINT) AS n, CAST(sum(b) AS BIGINT)
 FROM k GROUP BY ip, user, request
 """
 
+ACCESS_LOG_HOURLY = f"""
+SELECT CAST(date_trunc('hour', timezone('UTC', logged)) AS TIMESTAMP) AS hour, CAST(count(*) AS BIGINT) AS n,
+       CAST(sum(coalesce(bytes, 0)) AS BIGINT) AS bytes
+FROM (SELECT try_strptime(time, '%d/%b/%Y:%H:%M:%S %z') AS logged, bytes FROM ({ACCESS_LOG_FIELDS}) f WHERE matched) t
+WHERE logged IS NOT NULL GROUP BY 1
+"""
+
 REPLICATED_LINES = """
 SELECT value, CAST(c AS INTEGER) AS copy FROM access_lines, range(1, 9) AS r(c)
 """
@@ -46,6 +53,7 @@ TEXT_COPY = "SELECT value FROM access_lines"
 REFERENCE_SQL = {
     "access_log_fields": ACCESS_LOG_FIELDS,
     "access_log_report": ACCESS_LOG_REPORT,
+    "access_log_hourly": ACCESS_LOG_HOURLY,
     "replicated_lines": REPLICATED_LINES,
     "text_copy": TEXT_COPY,
 }
