@@ -30,12 +30,14 @@ def assign_row_ids(df: DataFrame, order_by: list[Column | str], id_col: str = "i
     """Add ``id_col``: 0-based position of each row in ``order_by`` order.
 
     ``order_by`` must be unique per row (a total order); sort directions and null
-    placement may be given as sort columns.
+    placement may be given as sort columns. Without ``partitions`` the range
+    shuffle uses the session's shuffle partitions, coalesced by adaptive
+    execution to the data's size.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [_as_col(c) for c in order_by]
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order)
     ranged = ranged.withColumn("_mid", F.monotonically_increasing_id())
     checkpoint_root(spark)
     ranged = ranged.checkpoint(eager=True)

@@ -7,6 +7,7 @@ lives on a shared file system, so every executor and a restarted driver see it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,15 +36,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Read from the SparkContext (set by ``spark.checkpoint.dir`` or
-    ``setCheckpointDir``). Raises when none is set: a machine-local default
-    would not survive the loss of an executor or the driver.
+    ``setCheckpointDir``). In local mode, where every executor shares the one
+    machine's disk, a fresh local folder is used when none is set. On a cluster
+    a missing setting raises: a machine-local default would not survive the loss
+    of an executor or the driver.
     """
-    directory = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    directory = sc.getCheckpointDir()
     if not directory:
         directory = spark.conf.get("spark.checkpoint.dir", None)
+        if not directory and sc.master.startswith("local"):
+            directory = tempfile.mkdtemp(prefix="lodestar-checkpoints-")
         if directory:
-            spark.sparkContext.setCheckpointDir(directory)
-            directory = spark.sparkContext.getCheckpointDir()
+            sc.setCheckpointDir(directory)
+            directory = sc.getCheckpointDir()
     if not directory:
         raise RuntimeError(
             "set spark.checkpoint.dir to a shared folder: jobs keep their sinks, "
