@@ -28,8 +28,10 @@ def norm_of(features: Column | str) -> Column:
     return F.sqrt(F.coalesce(squares, F.lit(0.0)))
 
 
-def vector_norms(vectors: DataFrame, id_col: str = "vec_id", features_col: str = "features") -> DataFrame:
-    return vectors.select(id_col, norm_of(features_col).alias("norm"))
+def vector_norms(vectors: DataFrame, id_col: str = "vec_id", features_col: str = "features",
+                 digits: int | None = None) -> DataFrame:
+    norm = norm_of(features_col)
+    return vectors.select(id_col, (F.round(norm, digits) if digits is not None else norm).alias("norm"))
 
 
 def vector_entries(vectors: DataFrame, id_col: str = "vec_id", features_col: str = "features") -> DataFrame:
@@ -66,11 +68,14 @@ def _pair_products(entries: DataFrame, block_rows: int, hot_limit: int) -> DataF
 
 
 def cosine_pairs(vectors: DataFrame, id_col: str = "vec_id", features_col: str = "features",
-                 block_rows: int = 2048, hot_limit: int = 1024) -> DataFrame:
+                 block_rows: int = 2048, hot_limit: int = 1024, digits: int | None = None) -> DataFrame:
     """``(left_id, right_id, cosine)`` for every pair of vectors sharing a feature key.
 
     The cosine is the dot product over shared keys divided by both full norms,
-    NULL when a norm is 0, clamped to [-1, 1] against rounding.
+    NULL when a norm is 0, clamped to [-1, 1] against rounding. Sums are added in
+    shuffle order, so the last bits can vary between runs; ``digits`` rounds the
+    result to make it reproducible. Features past ``hot_limit`` are not capped,
+    only left unsplit.
     """
     entries = vector_entries(vectors, id_col, features_col)
     products = _pair_products(entries, block_rows, hot_limit)
@@ -79,6 +84,8 @@ def cosine_pairs(vectors: DataFrame, id_col: str = "vec_id", features_col: str =
     )
     denom = F.col("_ln") * F.col("_rn")
     cosine = F.when(denom != 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_dot") / denom)))
+    if digits is not None:
+        cosine = F.round(cosine, digits)
     return sums.select("left_id", "right_id", cosine.alias("cosine"))
 
 
@@ -107,9 +114,11 @@ def top_similar(pairs: DataFrame, k: int = 10) -> DataFrame:
     """Per vector, its k most similar others: ``(vec_id, rank, other_id, cosine)``,
     cosine descending then other_id ascending; NULL cosines are not candidates."""
     scored = pairs.where(F.col("cosine").isNotNull())
-    both = scored.select(F.col("left_id").alias("vec_id"), F.col("right_id").alias("other_id"), "cosine").unionByName(
-        scored.select(F.col("right_id").alias("vec_id"), F.col("left_id").alias("other_id"), "cosine")
+    directions = F.array(
+        F.struct(F.col("left_id").alias("vec_id"), F.col("right_id").alias("other_id")),
+        F.struct(F.col("right_id").alias("vec_id"), F.col("left_id").alias("other_id")),
     )
+    both = scored.select(F.explode(directions).alias("_d"), "cosine").select("_d.vec_id", "_d.other_id", "cosine")
     order = Window.partitionBy("vec_id").orderBy(F.col("cosine").desc(), F.col("other_id").asc())
     ranked = both.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
     return ranked.select("vec_id", "rank", "other_id", "cosine")

@@ -8,13 +8,17 @@ from lodestar.operators import similarity as sim
 from lodestar.operators import terms
 from lodestar.sources.tables import read_table
 
+# Reported similarities and norms are rounded to this many decimals so that
+# results do not depend on the order in which partial sums were added.
+DIGITS = 12
+
 
 def vector_norms(spark: SparkSession, tables: str) -> DataFrame:
-    return sim.vector_norms(read_table(spark, tables, "sparse_vectors"))
+    return sim.vector_norms(read_table(spark, tables, "sparse_vectors"), digits=DIGITS)
 
 
 def cosine_pairs(spark: SparkSession, tables: str) -> DataFrame:
-    return sim.cosine_pairs(read_table(spark, tables, "sparse_vectors"))
+    return sim.cosine_pairs(read_table(spark, tables, "sparse_vectors"), digits=DIGITS)
 
 
 def vector_top_similar(spark: SparkSession, tables: str) -> DataFrame:
