@@ -4,10 +4,10 @@ PEOPLE_UPSERT = """
 WITH w AS (SELECT id, name FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY changed_at DESC, change_seq DESC) AS r
     FROM people_changes) t WHERE r = 1)
-SELECT p.id, CASE WHEN w.id IS NOT NULL THEN w.name ELSE p.name END AS name, p.birth_date
+SELECT p.id, CASE WHEN w.id IS NOT NULL THEN w.name ELSE p.name END AS name, timezone('UTC', p.birth_date) AS birth_date
 FROM people p LEFT JOIN w ON p.id = w.id
 UNION ALL
-SELECT w.id, w.name, CAST(NULL AS TIMESTAMPTZ) AS birth_date FROM w WHERE w.id NOT IN (SELECT id FROM people)
+SELECT w.id, w.name, CAST(NULL AS TIMESTAMP) AS birth_date FROM w WHERE w.id NOT IN (SELECT id FROM people)
 """
 
 PEOPLE_BY_NAME = "SELECT id FROM people WHERE name = 'Şule Dari'"

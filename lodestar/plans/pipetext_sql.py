@@ -50,9 +50,9 @@ WHERE NOT EXISTS (SELECT 1 FROM puts p WHERE p.row_key = s.row_key AND p.family
 
 TOKEN_PEOPLE_INGEST = f"""
 WITH w AS ({TOKEN_IDS})
-SELECT w.id, w.token AS name, p.birth_date FROM w LEFT JOIN people p ON p.id = w.id
+SELECT w.id, w.token AS name, timezone('UTC', p.birth_date) AS birth_date FROM w LEFT JOIN people p ON p.id = w.id
 UNION ALL
-SELECT id, name, birth_date FROM people WHERE id NOT IN (SELECT id FROM w)
+SELECT id, name, timezone('UTC', birth_date) AS birth_date FROM people WHERE id NOT IN (SELECT id FROM w)
 """
 
 REFERENCE_SQL = {
