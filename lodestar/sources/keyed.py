@@ -24,9 +24,16 @@ def keyed_append(df: DataFrame, location: str, stamp: int | Column | None = None
     df.withColumn(WRITE_STAMP, stamp_col.cast("bigint")).write.format(fmt).mode("append").save(location)
 
 
-def keyed_read(spark: SparkSession, location: str, keys: list[str], fmt: str = "parquet") -> DataFrame:
-    """The newest row per key of a table written with :func:`keyed_append`."""
-    return latest_per_key(spark.read.format(fmt).load(location), keys, WRITE_STAMP).drop(WRITE_STAMP)
+def keyed_read(spark: SparkSession, location: str, keys: list[str], fmt: str = "parquet",
+               then_by: list[str] | None = None) -> DataFrame:
+    """The newest row per key of a table written with :func:`keyed_append`.
+
+    Rows of one write are ranked by ``then_by`` (for example an arrival time);
+    remaining ties go to the greatest row, so the result is deterministic.
+    """
+    rows = spark.read.format(fmt).load(location)
+    values = [c for c in rows.columns if c not in keys and c != WRITE_STAMP and c not in (then_by or [])]
+    return latest_per_key(rows, keys, [WRITE_STAMP, *(then_by or []), *values]).drop(WRITE_STAMP)
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order_by: str | list[str]) -> DataFrame:
