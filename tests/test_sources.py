@@ -102,3 +102,17 @@ def test_keyword_filter_and_union(spark):
 def test_normalize_timestamps(spark):
     docs = spark.createDataFrame([("1", "Thu May 05 09:06:52 CST 2016")], "id string, posted string")
     assert documents.normalize_timestamps(docs, "posted", "Asia/Taipei").first().posted == "2016-05-05T01:06:52Z"
+
+
+def test_docs_export_matches_python_on_odd_tables(spark, data_root):
+    import pyarrow.parquet as pq
+
+    from lodestar.plans import engagement
+
+    tables = os.path.join(data_root, "odd")
+    posted = {r.id: r.posted_utc for r in engagement.posted_iso(spark, tables).collect()}
+    expected = {d["id"]: {"id": d["id"], "url": d["url"], "member_id": d["member_id"], "posted": posted[d["id"]]}
+                for d in pq.read_table(os.path.join(tables, "engagement_docs.parquet")).to_pylist()}
+    rows = engagement.docs_export_json(spark, tables).collect()
+    assert len(rows) == len(expected)
+    assert {r.id: json.loads(r.value) for r in rows} == expected
