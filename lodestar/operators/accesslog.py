@@ -9,9 +9,12 @@ the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.functions.dates import month_number
+from lodestar.operators.rows import keep_non_null
+
 from lodestar.functions.accesslog import access_log_field, access_log_matched, access_log_pieces, bytes_or_null
 
 FIELDS = ["ip", "ident", "user", "time", "request", "status", "bytes", "referrer", "agent"]
@@ -70,8 +73,35 @@ def access_log_stats(lines: DataFrame, col: str = "value") -> DataFrame:
     return rows.groupBy("ip", "user", "request").agg(F.count(F.lit(1)).alias("n"), F.sum("_b").alias("bytes"))
 
 
-# Layout of the time field: day/month name/year:clock zone, e.g. 26/May/2015:05:20:23 +0800.
-LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
+def with_log_epoch(df: DataFrame, text_col: str, out_col: str = "epoch") -> DataFrame:
+    """Add ``out_col``: seconds since the epoch of a log time field
+    'dd/MMM/yyyy:HH:mm:ss +zzzz', its own zone applied, or NULL.
+
+    Integer arithmetic over the field's parts, computed step by step on named
+    columns so each intermediate value is evaluated once per row.
+    """
+    parts = F.split(F.col(text_col), "[/: ]", -1)
+    step = df.withColumn("_tp", parts)
+    p = F.col("_tp")
+    zone = F.element_at(p, 7)
+    step = step.withColumns({
+        "_local": F.when(
+            (F.size(p) == 7) & zone.rlike(r"^[+-][0-9]{4}\z"),
+            F.try_make_timestamp_ntz(
+                F.element_at(p, 3).try_cast("int"), month_number(F.element_at(p, 2)),
+                F.element_at(p, 1).try_cast("int"), F.element_at(p, 4).try_cast("int"),
+                F.element_at(p, 5).try_cast("int"), F.element_at(p, 6).try_cast("int"),
+            ),
+        ),
+        "_offset": F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+        * (F.substring(zone, 2, 2).try_cast("int") * 3600 + F.substring(zone, 4, 2).try_cast("int") * 60),
+    })
+    local = F.col("_local")
+    seconds = (
+        F.datediff(F.to_date(local), F.lit("1970-01-01").cast("date")).cast("bigint") * 86400
+        + F.hour(local) * 3600 + F.minute(local) * 60 + F.second(local)
+    )
+    return step.withColumn(out_col, seconds - F.col("_offset")).drop("_tp", "_local", "_offset")
 
 
 def hourly_traffic(lines: DataFrame, col: str = "value") -> DataFrame:
@@ -81,11 +111,12 @@ def hourly_traffic(lines: DataFrame, col: str = "value") -> DataFrame:
     zones land in the same UTC hour. Lines that do not parse, or whose time does
     not, are left out; bytes that are not all digits count as 0.
     """
-    parsed = _with_pieces(lines, col).where("matched")
+    parsed = keep_non_null(_with_pieces(lines, col), ["_pieces"])
     p = F.col("_pieces")
-    at = F.try_to_timestamp(access_log_field("value", p, "time"), F.lit(LOG_TIME_FORMAT))
-    rows = parsed.select(
-        F.date_trunc("hour", at).alias("hour"),
+    fields = parsed.select(
+        access_log_field("value", p, "time").alias("_time"),
         F.coalesce(bytes_or_null(access_log_field("value", p, "bytes_text")), F.lit(0).cast("bigint")).alias("_b"),
-    ).where(F.col("hour").isNotNull())
-    return rows.groupBy("hour").agg(F.count(F.lit(1)).alias("n"), F.sum("_b").alias("bytes"))
+    )
+    timed = keep_non_null(with_log_epoch(fields, "_time", "_epoch"), ["_epoch"])
+    hours = timed.select(F.timestamp_seconds(F.col("_epoch") - F.pmod("_epoch", F.lit(3600))).alias("hour"), "_b")
+    return hours.groupBy("hour").agg(F.count(F.lit(1)).alias("n"), F.sum("_b").alias("bytes"))

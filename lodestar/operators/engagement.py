@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.dates import java_date_day
+from lodestar.operators.rows import keep_non_null
 
 # URL patterns per engagement tag (Java syntax), captured key in group 1.
 LIKE_PATTERN = r"/like/(\d*)"
@@ -35,7 +36,7 @@ def field_project(docs: DataFrame, field: str, id_col: str = "id") -> DataFrame:
 
 def captures(docs: DataFrame, pattern: str, url_col: str = "url", id_col: str = "id") -> DataFrame:
     """``(id, key)`` for each document whose URL matches ``pattern``."""
-    return docs.select(id_col, regex_capture(url_col, pattern).alias("key")).where(F.col("key").isNotNull())
+    return keep_non_null(docs.select(id_col, regex_capture(url_col, pattern).alias("key")), ["key"])
 
 
 def top_keys(keys: DataFrame, k: int = 10) -> DataFrame:
@@ -83,7 +84,7 @@ def weekly_engagement_top(docs: DataFrame, k: int = 10, posted_col: str = "poste
     Documents whose posted text is not in Java ``Date.toString`` layout are skipped.
     """
     week = F.trunc(java_date_day(posted_col), "week").alias("week")
-    dated = docs.select("url", week).where(F.col("week").isNotNull())
+    dated = keep_non_null(docs.select("url", week), ["week"])
     keys = tagged_captures(dated, extra=[F.col("week")])
     return top_keys_by_group(keys, ["week", "tag"], k).select("week", "tag", "rank", "key", "n")
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.functions.text import contains_any
+from lodestar.operators.rows import keep_non_null
 
 OPS_MARKER = "op/s"
 # Token positions counted from the end of a full status message: the write rate
@@ -52,7 +53,7 @@ def parse_cluster_status(docs: DataFrame, field: str = "message", metric_from_en
         F.when(metric_text.rlike(_DECIMAL), metric_text.try_cast("double")).alias("metric"),
         _token(tokens, -unit_from_end).alias("unit"),
     )
-    return parsed.where(F.col("day").isNotNull() & F.col("metric").isNotNull())
+    return keep_non_null(parsed, ["day", "metric"])
 
 
 def index_days(start: dt.date, end: dt.date, step_days: int = 1) -> Column:

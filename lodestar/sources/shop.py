@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.operators.rows import keep_non_null, keep_where
+
 ORDER_COLUMNS = ["storeid", "catid_1", "catid_2", "orderno", "datestime", "amt", "userid"]
 VIEW_COLUMNS = ["dates", "time", "storeid", "catid_1", "catid_2", "userid"]
 HEADER_MARKER = "dates"
@@ -46,8 +48,9 @@ def delimited_scan(lines: DataFrame, columns: list[str], skip_containing: str |
     """
     body = lines if skip_containing is None else lines.where(~F.col(col).contains(skip_containing))
     p = F.split(F.col(col), _quote(sep), -1)
-    rows = body.select(*[_piece(p, i).alias(c) for i, c in enumerate(columns)], F.size(p).alias("_n"))
-    return rows.where(F.col("_n") >= len(columns)).drop("_n")
+    rows = body.select(p.alias("_p")).select(*[_piece(F.col("_p"), i).alias(c) for i, c in enumerate(columns)],
+                                            F.size("_p").alias("_n"))
+    return keep_where(rows, F.col("_n") >= len(columns)).drop("_n")
 
 
 def _quote(sep: str) -> str:
@@ -87,7 +90,7 @@ def order_scan(lines: DataFrame, header_marker: str = HEADER_MARKER) -> DataFram
     """
     parsed = _order_pieces(lines, header_marker)
     p = F.col("_p")
-    kept = parsed.where(_order_reason(p).isNull())
+    kept = keep_where(parsed, _order_reason(p).isNull())
     return kept.select(
         _piece(p, 0).try_cast("bigint").alias("storeid"),
         _piece(p, 1).alias("catid_1"),
@@ -103,9 +106,7 @@ def order_rejects(lines: DataFrame, header_marker: str = HEADER_MARKER) -> DataF
     """The quarantine side of :func:`order_scan`: non-header lines lacking a required
     field, with the first failing check ('short', 'bad_store', 'bad_amount', 'no_user')."""
     parsed = _order_pieces(lines, header_marker)
-    return parsed.select("file", "value", _order_reason(F.col("_p")).alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    return keep_non_null(parsed.select("file", "value", _order_reason(F.col("_p")).alias("reason")), ["reason"])
 
 
 def view_scan(lines: DataFrame, header_marker: str = HEADER_MARKER) -> DataFrame:
