@@ -98,13 +98,12 @@ def run_order_job(
 ) -> DataFrame:
     """The order job: September buyers without a June-to-August forecast.
 
-    Reads the view and order CSV folders, writes order lines lacking a required
+    Takes the view and order CSV folders, writes order lines lacking a required
     field (with file and reason) to ``quarantine`` and the result table to
-    ``output`` as Parquet, and returns the result read back. The view lines are
-    parsed with the declared view layout but take no part in the result.
+    ``output`` as Parquet, and returns the result read back. The views take no
+    part in this result (:func:`june_view_dates` reads them); their location is
+    accepted so the job keeps the export's two-folder interface.
     """
-    views = shop.view_scan(shop.read_lines_with_file(spark, views_location))
-    views.schema  # the view layout is validated at plan time; the rows are not needed
     order_lines = shop.read_lines_with_file(spark, orders_location)
     shop.order_rejects(order_lines).write.mode("errorifexists").parquet(quarantine)
     profiles = ops.monthly_profiles(shop.order_scan(order_lines))
