@@ -77,6 +77,26 @@ def token_people_ingest(spark: SparkSession, tables: str) -> DataFrame:
     return keyed.keyed_upsert(people, writes, ["id"], "_order")
 
 
+def run_token_people_ingest(spark: SparkSession, people_location: str, file_location: str, output: str,
+                            export: str) -> DataFrame:
+    """The keyed-store job: tokens of the text file, numbered in file order, are
+    written as people ``(id, name=token)`` into the people table keyed by id.
+
+    The updated table is written to ``output`` (the stored table is read, never
+    rewritten in place) and exported as text lines to ``export``; returns the
+    table read back.
+    """
+    lines = text.text_scan_in_order(spark, file_location)
+    tokens = ops.tokenize(lines, "value", SEP, keep=text.LINE_ORDER)
+    writes = assign_row_ids(tokens, [*text.LINE_ORDER, "pos"]).select("id", F.col("token").alias("name"),
+                                                                      F.lit(0).alias("_order"))
+    table = keyed.keyed_upsert(spark.read.parquet(people_location), writes, ["id"], "_order")
+    table.write.mode("errorifexists").parquet(output)
+    result = spark.read.parquet(output)
+    keyed.table_export_text(result, export)
+    return result
+
+
 def run_token_cell_put(spark: SparkSession, table_location: str, family: str, file_location: str,
                        row_key: str = TOKEN_ROW_KEY, version: int | None = None) -> DataFrame:
     """The put job: tokens of the text file become cells under ``row_key``, appended

@@ -11,6 +11,26 @@ def text_scan(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.text(location)
 
 
+LINE_ORDER = ["_file", "_split_start", "_line"]
+
+
+def text_scan_in_order(spark: SparkSession, location: str) -> DataFrame:
+    """Text lines with columns that sort them in file order: ``_file``,
+    ``_split_start`` and ``_line`` (increasing within a split).
+
+    Splits of a file are read in whatever order the scan packs them, so the order
+    comes from each split's file and start offset plus the position of the line
+    within its split, not from the partition number alone.
+    """
+    lines = spark.read.text(location)
+    return lines.select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_split_start"),
+        F.monotonically_increasing_id().alias("_line"),
+        "value",
+    )
+
+
 def text_write(lines: DataFrame, location: str, files: int | None = None, col: str = "value") -> None:
     """Write one line per row. With ``files``, rows are spread evenly over exactly
     that many partitions, hence that many files when there are at least as many rows."""

@@ -67,3 +67,52 @@ def test_error_route_job_from_a_landing_folder(spark, scratch):
     jobs.run_until_done(bus_plans.run_error_route(spark, landing, ckpt, index, bad, trigger={"availableNow": True}))
     assert [(r.offset, json.loads(r.doc)["message"]) for r in jobs.read_index(spark, index).collect()] == [
         (1, "Exception here")]
+
+
+def test_people_ingest_job_upserts_tokens_and_exports(spark, scratch):
+    people = os.path.join(scratch, "people")
+    spark.createDataFrame([(1, "Old", dt.datetime(1990, 1, 1)), (7, "Keep", None)],
+                          "id bigint, name string, birth_date timestamp").write.parquet(people)
+    src = os.path.join(scratch, "names.txt")
+    with open(src, "w") as fh:
+        fh.write("Ann|Bo\nCy\n")
+    table = pipetext.run_token_people_ingest(spark, people, src, os.path.join(scratch, "out"),
+                                             os.path.join(scratch, "export"))
+    got = sorted(tuple(r) for r in table.collect())
+    assert got == [(0, "Ann", None), (1, "Bo", dt.datetime(1990, 1, 1)), (2, "Cy", None), (7, "Keep", None)]
+    lines = sorted(r.value for r in spark.read.text(os.path.join(scratch, "export")).collect())
+    assert lines[1] == "{id: 1, name: Bo, birth_date: 1990-01-01T00:00:00Z}"
+
+
+def test_command_line_runs_the_log_job(spark, scratch):
+    from lodestar.cli import main
+
+    src = os.path.join(scratch, "log.txt")
+    with open(src, "w") as fh:
+        fh.write('10.0.0.1 - - [01/May/2015:08:45:15 +0800] "GET / HTTP/1.1" 200 7 "-" "a"\n')
+    main(["logs", src, os.path.join(scratch, "out")])
+    assert [(r.n, r.bytes) for r in spark.read.parquet(os.path.join(scratch, "out")).collect()] == [(1, 7)]
+
+
+def test_text_lines_keep_file_order_across_files_and_splits(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from lodestar.operators.keyed import assign_row_ids
+    from lodestar.sources import text
+
+    folder = os.path.join(scratch, "texts")
+    os.makedirs(folder)
+    expected = []
+    for name, count in (("a.txt", 3), ("b.txt", 4000), ("c.txt", 1)):
+        with open(os.path.join(folder, name), "w") as fh:
+            rows = [f"{name}-{i:05d}" for i in range(count)]
+            fh.write("\n".join(rows) + "\n")
+            expected += rows
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = text.text_scan_in_order(spark, folder)
+        assert lines.rdd.getNumPartitions() > 3
+        numbered = assign_row_ids(lines, text.LINE_ORDER).orderBy("id").select("value").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r.value for r in numbered] == expected
