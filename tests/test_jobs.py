@@ -95,8 +95,6 @@ def test_command_line_runs_the_log_job(spark, scratch):
 
 
 def test_text_lines_keep_file_order_across_files_and_splits(spark, scratch):
-    from pyspark.sql import functions as F
-
     from lodestar.operators.keyed import assign_row_ids
     from lodestar.sources import text
 
