@@ -105,6 +105,11 @@ def series_align(obs: DataFrame, key: str, start: dt.date, end: dt.date, step_da
     return per_key.select(key, values.alias("values"))
 
 
+def series_gaps(obs: DataFrame, key: str, start: dt.date, end: dt.date, step_days: int = 1) -> DataFrame:
+    """``(key, day)`` for every observed key and index day with no observation."""
+    return series_long(obs, key, start, end, step_days).where(F.col("value").isNull()).select(key, "day")
+
+
 def series_count(series: DataFrame, distinct_values: bool = False, values_col: str = "values") -> DataFrame:
     """One row ``n``: number of series, or of distinct value vectors."""
     if distinct_values:

@@ -41,6 +41,11 @@ def monitor_series_long(spark: SparkSession, tables: str) -> DataFrame:
     return ts.series_long(status_observations(spark, tables), "monitor", INDEX_START, INDEX_END)
 
 
+def monitor_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Index days on which a monitor reported no operation rates."""
+    return ts.series_gaps(status_observations(spark, tables), "monitor", INDEX_START, INDEX_END)
+
+
 def series_count(spark: SparkSession, tables: str) -> DataFrame:
     return ts.series_count(monitor_series(spark, tables))
 

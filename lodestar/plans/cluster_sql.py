@@ -41,6 +41,8 @@ MONITOR_SERIES = f"""
 SELECT monitor, list(value ORDER BY day) AS "values" FROM ({MONITOR_SERIES_LONG}) l GROUP BY monitor
 """
 
+MONITOR_GAPS = f"SELECT monitor, day FROM ({MONITOR_SERIES_LONG}) l WHERE value IS NULL"
+
 SERIES_COUNT = f"SELECT CAST(count(DISTINCT monitor) AS BIGINT) AS n FROM ({STATUS_OBSERVATIONS}) o"
 
 DISTINCT_SERIES_COUNT = f"""
@@ -54,6 +56,7 @@ REFERENCE_SQL = {
     "daily_index": DAILY_INDEX,
     "monitor_series": MONITOR_SERIES,
     "monitor_series_long": MONITOR_SERIES_LONG,
+    "monitor_gaps": MONITOR_GAPS,
     "series_count": SERIES_COUNT,
     "distinct_series_count": DISTINCT_SERIES_COUNT,
 }

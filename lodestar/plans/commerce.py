@@ -85,6 +85,11 @@ def holdout_lookup(spark: SparkSession, tables: str) -> DataFrame:
     return ops.holdout_lookup(orders, ops.purchase_forecast(ops.monthly_profiles(orders)))
 
 
+def store_month_funnel(spark: SparkSession, tables: str) -> DataFrame:
+    """Views, orders and distinct buyers per store and month."""
+    return ops.store_month_funnel(view_scan(spark, tables), _orders(spark, tables))
+
+
 def june_view_dates(spark: SparkSession, tables: str) -> DataFrame:
     return ops.range_preview(view_scan(spark, tables), "dates", *JUNE_2015, n=30)
 

@@ -117,6 +117,19 @@ FROM ({ORDER_SCAN}) o JOIN ({PURCHASE_FORECAST}) f ON o.userid = f.userid
 WHERE o.datestime >= '20150901000000' AND o.datestime <= '20150931000000'
 """
 
+STORE_MONTH_FUNNEL = f"""
+WITH v AS (SELECT CAST(storeid AS BIGINT) AS storeid, substr(dates, 1, 7) AS month, CAST(count(*) AS BIGINT) AS views
+           FROM ({VIEW_SCAN}) x
+           WHERE regexp_full_match(storeid, '[0-9]+') AND regexp_full_match(substr(dates, 1, 7), '[0-9]{{4}}-[0-9]{{2}}')
+           GROUP BY 1, 2),
+o AS (SELECT storeid, substr(datestime, 1, 4) || '-' || substr(datestime, 5, 2) AS month,
+             CAST(count(*) AS BIGINT) AS orders, CAST(count(DISTINCT userid) AS BIGINT) AS buyers
+      FROM ({ORDER_SCAN}) y WHERE regexp_matches(datestime, '^[0-9]{{8}}') GROUP BY 1, 2)
+SELECT coalesce(v.storeid, o.storeid) AS storeid, coalesce(v.month, o.month) AS month,
+       coalesce(v.views, 0) AS views, coalesce(o.orders, 0) AS orders, coalesce(o.buyers, 0) AS buyers
+FROM v FULL OUTER JOIN o ON v.storeid = o.storeid AND v.month = o.month
+"""
+
 JUNE_VIEW_DATES = f"""
 SELECT CAST(row_number() OVER (ORDER BY dates) AS INTEGER) AS pos, dates
 FROM (SELECT dates FROM ({VIEW_SCAN}) v WHERE dates >= '2015-06-01' AND dates <= '2015-06-31'
@@ -138,4 +151,5 @@ REFERENCE_SQL = {
     "forecast_by_store": FORECAST_BY_STORE,
     "holdout_lookup": HOLDOUT_LOOKUP,
     "june_view_dates": JUNE_VIEW_DATES,
+    "store_month_funnel": STORE_MONTH_FUNNEL,
 }
