@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 
-DOMAINS = ["commerce", "engagement", "logs", "pipetext", "cells", "people", "vectors", "cluster"]
+DOMAINS = ["commerce", "engagement", "logs", "pipetext", "cells", "people", "vectors", "cluster", "bus"]
 
 
 def _cases():
