@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,17 +26,30 @@ def keyed_append(df: DataFrame, location: str, stamp: int | Column | None = None
 
 
 def keyed_read(spark: SparkSession, location: str, keys: list[str], fmt: str = "parquet",
-               then_by: list[str] | None = None) -> DataFrame:
+               then_by: list[str] | None = None, schema: str | None = None) -> DataFrame:
     """The newest row per key of a table written with :func:`keyed_append`.
 
     Rows of one write are ranked by ``then_by`` (for example an arrival time);
-    remaining ties go to the greatest row, so the result is deterministic.
+    remaining ties go to the greatest row, so the result is deterministic. With
+    ``schema`` (the table's columns without the write stamp), a table that has
+    not been written yet reads as empty.
     """
-    rows = spark.read.format(fmt).load(location)
+    rows = _load(spark, location, fmt, f"{schema}, {WRITE_STAMP} BIGINT" if schema else None)
     values = [c for c in rows.columns if c not in keys and c != WRITE_STAMP and c not in (then_by or [])]
     return latest_per_key(rows, keys, [WRITE_STAMP, *(then_by or []), *values]).drop(WRITE_STAMP)
 
 
+def _load(spark: SparkSession, location: str, fmt: str, schema: str | None) -> DataFrame:
+    if schema is None:
+        return spark.read.format(fmt).load(location)
+    try:
+        return spark.read.format(fmt).schema(schema).load(location)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order_by: str | list[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order_by`` value(s).
 
