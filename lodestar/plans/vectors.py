@@ -10,7 +10,7 @@ from lodestar.sources.tables import read_table
 
 # Reported similarities and norms are rounded to this many decimals so that
 # results do not depend on the order in which partial sums were added.
-DIGITS = 12
+DIGITS = 10
 
 
 def vector_norms(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,7 +2,7 @@
 ``sparse_vectors`` and ``flagged_terms``."""
 
 _NORMS = """
-SELECT vec_id, round(sqrt(coalesce(list_sum(list_transform(map_values(features), lambda w: w * w)), 0.0)), 12) AS norm
+SELECT vec_id, round(sqrt(coalesce(list_sum(list_transform(map_values(features), lambda w: w * w)), 0.0)), 10) AS norm
 FROM sparse_vectors
 """
 
@@ -20,7 +20,7 @@ d AS (SELECT l.vec_id AS left_id, r.vec_id AS right_id, sum(l.weight * r.weight)
       FROM e l JOIN e r ON l.feature = r.feature AND l.vec_id < r.vec_id GROUP BY l.vec_id, r.vec_id)
 SELECT d.left_id, d.right_id,
        CASE WHEN nl.norm * nr.norm = 0 THEN NULL
-            ELSE round(greatest(-1.0, least(1.0, d.dot / (nl.norm * nr.norm))), 12) END AS cosine
+            ELSE round(greatest(-1.0, least(1.0, d.dot / (nl.norm * nr.norm))), 10) END AS cosine
 FROM d JOIN n_exact nl ON nl.vec_id = d.left_id JOIN n_exact nr ON nr.vec_id = d.right_id
 """
 
