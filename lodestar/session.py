@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 # Settings every job here relies on: UTC wall clock for timestamps and
@@ -41,7 +42,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     a missing setting raises: a machine-local default would not survive the loss
     of an executor or the driver.
     """
-    sc = spark.sparkContext
+    sc = _context(spark)
+    if sc is None:
+        # Spark Connect: the server owns the context; read the shared folder from the conf.
+        directory = spark.conf.get("spark.checkpoint.dir", None)
+        if not directory:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder on the Spark Connect server")
+        return directory.rstrip("/")
     directory = sc.getCheckpointDir()
     if not directory:
         directory = spark.conf.get("spark.checkpoint.dir", None)
@@ -58,6 +65,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return directory.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None on Spark Connect."""
+    try:
+        return spark.sparkContext
+    except PySparkNotImplementedError:
+        return None
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/lodestar-{purpose}-{uuid.uuid4().hex}"

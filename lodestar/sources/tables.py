@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +34,12 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     position in the scan, which is stable when a task is retried, so there is
     no sort and no skew. Inputs that already have enough splits are unchanged.
     """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except PySparkNotImplementedError:
+        return df  # Spark Connect exposes no partition count; leave the layout to the server
+    if current >= target:
         return df
     return df.repartition(target, F.monotonically_increasing_id())
 
