@@ -90,6 +90,16 @@ def keyed_upsert(target: DataFrame, updates: DataFrame, keys: list[str], order_b
     return joined.select(*out)
 
 
+def read_keyed_table(spark: SparkSession, location: str | None = None, fmt: str = "parquet",
+                     options: dict | None = None) -> DataFrame:
+    """A keyed table as a DataFrame: ``fmt='org.apache.spark.sql.cassandra'`` with
+    ``keyspace`` and ``table`` options on a cluster with that connector, or a
+    Parquet/ORC folder at ``location``. Predicates and projections applied
+    afterwards (see :func:`keyed_scan`) are pushed to the source."""
+    reader = spark.read.format(fmt).options(**(options or {}))
+    return reader.load(location) if location else reader.load()
+
+
 def keyed_scan(df: DataFrame, where: Column | None = None, columns: list[str] | None = None) -> DataFrame:
     """Scan a keyed table with an optional predicate and projection, both pushed to the source."""
     if where is not None:

@@ -42,3 +42,10 @@ def test_keyed_append_and_read_resolve_the_latest_write(spark, scratch):
     keyed.keyed_append(spark.createDataFrame([(2, "c")], "k bigint, v string"), path, stamp=2)
     keyed.keyed_append(spark.createDataFrame([(2, "c")], "k bigint, v string"), path, stamp=2)
     assert sorted(tuple(r) for r in keyed.keyed_read(spark, path, ["k"]).collect()) == [(1, "a"), (2, "c")]
+
+
+def test_read_keyed_table_and_scan(spark, scratch):
+    path = f"{scratch}/people"
+    spark.createDataFrame([(1, "Ann", None), (2, "Bo", None)], PEOPLE).write.parquet(path)
+    table = keyed.read_keyed_table(spark, path)
+    assert [r.id for r in keyed.keyed_scan(table, table.name == "Bo", ["id"]).collect()] == [2]
