@@ -43,6 +43,7 @@ def test_get_and_delete_by_row_keys(spark):
 
 
 def test_render_row_with_counter(spark):
+    # made-up cells; the 4-byte counter and the \xff value are deliberately malformed
     cells = _cells(spark, [(b"1", b"f", b"counter", bytes.fromhex("000000000000002A"), 1),
                            (b"1", b"f", b"a", b"x", 1), (b"7", b"f", b"counter", b"\x00\x00\x00\x05", 1),
                            (b"7", b"meta", b"z", b"\xff", 1), (b"7", b"f", b"\xc3\xa9", b"", 1)])

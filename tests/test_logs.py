@@ -30,6 +30,7 @@ def test_dash_bytes_count_zero(spark):
 
 
 def test_fields_of_parsed_and_unparsed_lines(spark):
+    # made-up lines: a host name in place of an IP, a NUL inside the request, a space-led line
     rows = ops.parse_access_log(_lines(spark, [
         _line(), "host.example - - [01/May/2015:08:45:15 +0800] \"GET / HTTP/1.1\" 200 1 \"-\" \"a\"",
         _line(request="GET /p\u0000q HTTP/1.1"), " " + _line(),
