@@ -3,7 +3,7 @@
 All coordinates and values are bytes. The visible state of a table is the newest
 version of every cell. Puts, gets and deletes are joins and aggregations on the
 cell coordinate; rendering a row's cells into one line is done in two levels
-(per family and leading qualifier byte, then per row), so a hot row is sorted
+(per family and leading qualifier bytes, then per row), so a hot row is sorted
 and joined in many tasks before its pieces are concatenated.
 """
 
@@ -17,6 +17,9 @@ from lodestar.functions.text import split_keep_inner, utf8_text
 
 COORDINATE = ["row_key", "family", "qualifier"]
 COUNTER_QUALIFIER = b"counter"
+# Rows are rendered first per (row, family, leading qualifier bytes): a prefix keeps
+# the byte order of qualifiers, and two bytes split a hot row into many groups.
+LEAD_BYTES = 2
 
 
 def _bytes(text: str):
@@ -80,7 +83,7 @@ def render_cell_rows(cells: DataFrame) -> DataFrame:
     as unsigned bytes. Expects one cell per coordinate (visible cells)."""
     pieces = cells.select(
         "row_key", "family", "qualifier",
-        F.substring("qualifier", 1, 1).alias("_lead"),
+        F.substring("qualifier", 1, LEAD_BYTES).alias("_lead"),
         F.concat(F.lit("("), utf8_text("qualifier"), F.lit(","),
                  render_value(F.col("qualifier"), F.col("value")), F.lit(")")).alias("_piece"),
     )
