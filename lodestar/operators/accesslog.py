@@ -9,7 +9,7 @@ the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.dates import month_number
@@ -73,6 +73,21 @@ def access_log_stats(lines: DataFrame, col: str = "value") -> DataFrame:
     return rows.groupBy("ip", "user", "request").agg(F.count(F.lit(1)).alias("n"), F.sum("_b").alias("bytes"))
 
 
+def top_clients(lines: DataFrame, k: int = 10, col: str = "value") -> DataFrame:
+    """``(rank, ip, n, bytes)``: the k client IPs of parsed lines with the most
+    requests (ties by ip ascending), with their byte totals (non-digit bytes as 0)."""
+    parsed = keep_non_null(_with_pieces(lines, col), ["_pieces"])
+    p = F.col("_pieces")
+    rows = parsed.select(
+        access_log_field("value", p, "ip").alias("ip"),
+        F.coalesce(bytes_or_null(access_log_field("value", p, "bytes_text")), F.lit(0).cast("bigint")).alias("_b"),
+    )
+    counts = rows.groupBy("ip").agg(F.count(F.lit(1)).alias("n"), F.sum("_b").alias("bytes"))
+    order = [F.col("n").desc(), F.col("ip").asc()]
+    top = counts.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "ip", "n", "bytes")
+
+
 def with_log_epoch(df: DataFrame, text_col: str, out_col: str = "epoch") -> DataFrame:
     """Add ``out_col``: seconds since the epoch of a log time field
     'dd/MMM/yyyy:HH:mm:ss +zzzz', its own zone applied, or NULL.

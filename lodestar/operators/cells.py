@@ -71,6 +71,16 @@ def cell_delete(cells: DataFrame, keys: DataFrame) -> DataFrame:
     return cells.join(keys.select("row_key"), "row_key", "left_anti")
 
 
+def counter_totals(cells: DataFrame) -> DataFrame:
+    """``(row_key, total)``: per row, the sum of its visible 8-byte 'counter' cells
+    over all families, decoded as big-endian signed longs; NULL if the sum overflows.
+    Rows without such a cell are absent. Expects visible cells."""
+    counters = cells.where((F.col("qualifier") == F.lit(bytearray(COUNTER_QUALIFIER)))
+                           & (F.octet_length("value") == 8))
+    decoded = counters.select("row_key", be_long_text("value").cast("bigint").alias("_c"))
+    return decoded.groupBy("row_key").agg(F.try_sum("_c").alias("total"))
+
+
 def render_value(qualifier, value):
     """A cell value as text: 'counter' as a big-endian signed long ('null' unless
     8 bytes), anything else as UTF-8 text."""

@@ -29,6 +29,11 @@ def cell_rows_render(spark: SparkSession, tables: str) -> DataFrame:
     return ops.render_cell_rows(ops.cell_get(_cells(spark, tables), _keys(spark, tables)))
 
 
+def counter_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Per row of the cell table, the sum of its current counter cells."""
+    return ops.counter_totals(ops.visible_cells(_cells(spark, tables)))
+
+
 def cell_delete(spark: SparkSession, tables: str) -> DataFrame:
     return ops.cell_delete(_cells(spark, tables), _keys(spark, tables))
 

@@ -35,6 +35,11 @@ def access_log_hourly(spark: SparkSession, tables: str) -> DataFrame:
     return ops.hourly_traffic(_parse_input(spark, tables))
 
 
+def access_log_top_clients(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten client IPs sending the most parsed requests, with their bytes."""
+    return ops.top_clients(_parse_input(spark, tables), k=10)
+
+
 def replicated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """The log multiplied into ``REPLICA_COPIES`` numbered copies, for load tests."""
     return text.replicate(_lines(spark, tables).select("value"), REPLICA_COPIES)

@@ -44,6 +44,12 @@ FROM (SELECT try_strptime(time, '%d/%b/%Y:%H:%M:%S %z') AS logged, bytes FROM ({
 WHERE logged IS NOT NULL GROUP BY 1
 """
 
+ACCESS_LOG_TOP_CLIENTS = f"""
+SELECT CAST(row_number() OVER (ORDER BY n DESC, ip) AS INTEGER) AS rank, ip, n, bytes FROM (
+  SELECT ip, CAST(count(*) AS BIGINT) AS n, CAST(sum(coalesce(bytes, 0)) AS BIGINT) AS bytes
+  FROM ({ACCESS_LOG_FIELDS}) f WHERE matched GROUP BY ip ORDER BY n DESC, ip LIMIT 10) t
+"""
+
 REPLICATED_LINES = """
 SELECT value, CAST(c AS INTEGER) AS copy FROM access_lines, range(1, 9) AS r(c)
 """
@@ -54,6 +60,7 @@ REFERENCE_SQL = {
     "access_log_fields": ACCESS_LOG_FIELDS,
     "access_log_report": ACCESS_LOG_REPORT,
     "access_log_hourly": ACCESS_LOG_HOURLY,
+    "access_log_top_clients": ACCESS_LOG_TOP_CLIENTS,
     "replicated_lines": REPLICATED_LINES,
     "text_copy": TEXT_COPY,
 }
