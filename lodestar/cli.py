@@ -34,6 +34,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the job name and its arguments, build a session and run the job."""
     args = _parser().parse_args(argv)
     spark = build_session(app_name=f"lodestar-{args.job}")
     if args.job == "orders":

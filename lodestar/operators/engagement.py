@@ -99,4 +99,5 @@ GENDER_LABELS = {"boys": 0, "girls": 1}
 
 
 def gender_counts(members: DataFrame) -> DataFrame:
+    """``(boys, girls)``: members with gender code 0 and 1; other codes and NULL are ignored."""
     return category_counts(members, "gender", GENDER_LABELS)

@@ -30,6 +30,7 @@ def norm_of(features: Column | str) -> Column:
 
 def vector_norms(vectors: DataFrame, id_col: str = "vec_id", features_col: str = "features",
                  digits: int | None = None) -> DataFrame:
+    """``(id, norm)`` per vector, a row-local expression needing no shuffle; ``digits`` rounds."""
     norm = norm_of(features_col)
     return vectors.select(id_col, (F.round(norm, digits) if digits is not None else norm).alias("norm"))
 

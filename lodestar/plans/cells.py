@@ -18,14 +18,17 @@ def _keys(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def visible_cells(spark: SparkSession, tables: str) -> DataFrame:
+    """The newest version of every cell of the cell table."""
     return ops.visible_cells(_cells(spark, tables))
 
 
 def cell_get(spark: SparkSession, tables: str) -> DataFrame:
+    """Visible cells of the rows whose keys are the ids of the people changes."""
     return ops.cell_get(_cells(spark, tables), _keys(spark, tables))
 
 
 def cell_rows_render(spark: SparkSession, tables: str) -> DataFrame:
+    """One text line per requested row with its visible cells, counters decoded."""
     return ops.render_cell_rows(ops.cell_get(_cells(spark, tables), _keys(spark, tables)))
 
 
@@ -35,6 +38,7 @@ def counter_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cell_delete(spark: SparkSession, tables: str) -> DataFrame:
+    """The cell table without the requested rows, all families and versions removed."""
     return ops.cell_delete(_cells(spark, tables), _keys(spark, tables))
 
 

@@ -16,28 +16,34 @@ INDEX_END = dt.date(2016, 1, 27)
 
 
 def document_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """Every status document with its 19 declared text fields."""
     return documents.document_scan(spark, table_path(tables, "monitor_status"), documents.MONITOR_STATUS_SCHEMA,
                                    fmt="parquet")
 
 
 def status_messages(spark: SparkSession, tables: str) -> DataFrame:
+    """Status messages reporting operation rates ('op/s')."""
     return ts.status_messages(document_scan(spark, tables))
 
 
 def status_observations(spark: SparkSession, tables: str) -> DataFrame:
+    """Dated per-monitor observations of the write-rate metric."""
     return ts.parse_cluster_status(document_scan(spark, tables))
 
 
 def daily_index(spark: SparkSession, tables: str) -> DataFrame:
+    """Every observed monitor paired with every day of the three-day index."""
     obs = status_observations(spark, tables)
     return ts.time_grid(obs.select("monitor").distinct(), "monitor", INDEX_START, INDEX_END)
 
 
 def monitor_series(spark: SparkSession, tables: str) -> DataFrame:
+    """One metric vector per observed monitor over the three-day index."""
     return ts.series_align(status_observations(spark, tables), "monitor", INDEX_START, INDEX_END)
 
 
 def monitor_series_long(spark: SparkSession, tables: str) -> DataFrame:
+    """The monitor vectors in long form: one row per monitor and index day."""
     return ts.series_long(status_observations(spark, tables), "monitor", INDEX_START, INDEX_END)
 
 
@@ -47,10 +53,12 @@ def monitor_gaps(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def series_count(spark: SparkSession, tables: str) -> DataFrame:
+    """The number of monitor series."""
     return ts.series_count(monitor_series(spark, tables))
 
 
 def distinct_series_count(spark: SparkSession, tables: str) -> DataFrame:
+    """The number of distinct monitor value vectors."""
     return ts.series_count(monitor_series(spark, tables), distinct_values=True)
 
 

@@ -30,57 +30,70 @@ def _profiles(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def order_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """Typed order rows of the order export lines; headers dropped, incomplete lines left out."""
     return _orders(spark, tables)
 
 
 def order_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """Order lines lacking a required field, with the first failing check."""
     return shop.order_rejects(_order_lines(spark, tables))
 
 
 def view_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """View rows of the view export lines as six text columns."""
     return shop.view_scan(_view_lines(spark, tables))
 
 
 def order_periods(spark: SparkSession, tables: str) -> DataFrame:
+    """Orders inside one of the four 2015 study months, labelled with it."""
     return ops.order_periods(_orders(spark, tables))
 
 
 def monthly_profiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Per user and study month: last store, order count and truncated mean amount."""
     return _profiles(spark, tables)
 
 
 def three_month_join(spark: SparkSession, tables: str) -> DataFrame:
+    """Users with a June, July and August profile, the three side by side."""
     return ops.three_month_join(_profiles(spark, tables))
 
 
 def cross_month_average(spark: SparkSession, tables: str) -> DataFrame:
+    """For three-month users, truncated means of monthly counts and monthly means."""
     return ops.cross_month_average(_profiles(spark, tables))
 
 
 def store_vote(spark: SparkSession, tables: str) -> DataFrame:
+    """For three-month users, the majority-vote candidate of their monthly stores."""
     return ops.store_vote(_profiles(spark, tables))
 
 
 def purchase_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """The September forecast of each June-to-August buyer."""
     return ops.purchase_forecast(_profiles(spark, tables))
 
 
 def unforecast_buyers(spark: SparkSession, tables: str) -> DataFrame:
+    """September profiles of users who received no forecast."""
     profiles = _profiles(spark, tables)
     return ops.users_without_forecast(profiles, ops.purchase_forecast(profiles))
 
 
 def forecast_accuracy(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of forecasts whose store matches the September profile."""
     profiles = _profiles(spark, tables)
     return ops.forecast_accuracy(ops.purchase_forecast(profiles), profiles)
 
 
 def forecast_by_store(spark: SparkSession, tables: str) -> DataFrame:
+    """Per forecast store, its forecasts and how many of them were right."""
     profiles = _profiles(spark, tables)
     return ops.forecast_by_store(ops.purchase_forecast(profiles), profiles)
 
 
 def holdout_lookup(spark: SparkSession, tables: str) -> DataFrame:
+    """September orders of forecast users with the forecast attached."""
     orders = _orders(spark, tables)
     return ops.holdout_lookup(orders, ops.purchase_forecast(ops.monthly_profiles(orders)))
 
@@ -91,6 +104,7 @@ def store_month_funnel(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def june_view_dates(spark: SparkSession, tables: str) -> DataFrame:
+    """The thirty smallest view dates of June 2015, numbered."""
     return ops.range_preview(view_scan(spark, tables), "dates", *JUNE_2015, n=30)
 
 

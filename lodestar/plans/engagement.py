@@ -21,26 +21,32 @@ def _docs(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def request_urls(spark: SparkSession, tables: str) -> DataFrame:
+    """``(id, url)`` of every request document with a URL."""
     return ops.field_project(_docs(spark, tables), "url")
 
 
 def like_captures(spark: SparkSession, tables: str) -> DataFrame:
+    """``(id, key)``: the liked post id captured from each matching URL."""
     return ops.captures(_docs(spark, tables), ops.LIKE_PATTERN)
 
 
 def top_liked(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten most liked post ids with counts."""
     return ops.top_captures(_docs(spark, tables), ops.LIKE_PATTERN)
 
 
 def top_commented(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten most commented post ids with counts."""
     return ops.top_captures(_docs(spark, tables), ops.COMMENT_PATTERN)
 
 
 def top_followed(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten most followed names with counts."""
     return ops.top_captures(_docs(spark, tables), ops.FOLLOW_PATTERN)
 
 
 def weekly_engagement_top(spark: SparkSession, tables: str) -> DataFrame:
+    """Per week and tag, the ten most frequent keys."""
     return ops.weekly_engagement_top(_docs(spark, tables))
 
 
@@ -50,10 +56,12 @@ def engagement_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def gender_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Member counts with gender codes 0 (boys) and 1 (girls)."""
     return ops.gender_counts(read_table(spark, tables, "members"))
 
 
 def posted_iso(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's posted time as ISO-8601 UTC, read in the documents' zone."""
     docs = _docs(spark, tables)
     return docs.select("id", java_date_to_iso_utc("posted", POSTED_ZONE).alias("posted_utc"))
 

@@ -23,10 +23,12 @@ def _parse_input(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def access_log_fields(spark: SparkSession, tables: str) -> DataFrame:
+    """Every log line with its nine parsed fields and whether it parsed."""
     return ops.parse_access_log(_parse_input(spark, tables))
 
 
 def access_log_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Request count and byte total per (ip, user, request) over the whole log."""
     return ops.access_log_stats(_parse_input(spark, tables))
 
 

@@ -14,12 +14,14 @@ LOOKUP_NAME = "Şule Dari"
 
 
 def people_upsert(spark: SparkSession, tables: str) -> DataFrame:
+    """The people table after applying the latest change per id."""
     people = read_table(spark, tables, "people")
     changes = read_table(spark, tables, "people_changes").select("id", "name", "changed_at", "change_seq")
     return keyed.keyed_upsert(people, changes, ["id"], ["changed_at", "change_seq"])
 
 
 def people_by_name(spark: SparkSession, tables: str, name: str = LOOKUP_NAME) -> DataFrame:
+    """Ids of the people whose name equals ``name`` exactly."""
     people = read_table(spark, tables, "people")
     return keyed.keyed_scan(people, F.col("name") == F.lit(name), ["id"])
 

@@ -26,18 +26,22 @@ def _lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def pipe_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """``(line_no, pos, token)`` for every token of every line."""
     return ops.tokenize(_lines(spark, tables), "value", SEP, keep=["line_no"])
 
 
 def word_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Occurrences of each token over all lines."""
     return ops.word_count(_lines(spark, tables), "value", SEP)
 
 
 def character_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Occurrences of each character over all lines."""
     return ops.character_count(_lines(spark, tables), "value")
 
 
 def token_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Dense ids for all tokens in (line_no, pos) order."""
     tokens = pipe_tokens(spark, tables)
     return assign_row_ids(tokens, ["line_no", "pos"]).select("id", "token")
 
@@ -61,6 +65,7 @@ def run_value_insert(spark: SparkSession, tables: str, jdbc_url: str, table: str
 
 
 def tokens_to_cells(spark: SparkSession, tables: str) -> DataFrame:
+    """One cell per distinct token under row '1', family 'f'."""
     return cell_ops.tokens_to_cells(_lines(spark, tables), "value", SEP, TOKEN_ROW_KEY, TOKEN_FAMILY)
 
 

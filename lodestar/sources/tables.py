@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 
 def table_path(folder: str, name: str) -> str:
+    """The location of table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
