@@ -50,3 +50,30 @@ def test_order_lines_filter_reaches_the_scan(spark, data_root):
 def test_forecast_shuffles_only_for_its_two_aggregations(spark, data_root):
     plan = _plan(commerce.purchase_forecast(spark, os.path.join(data_root, "odd")))
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_top_k_plans_keep_k_rows_per_task(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+    assert "TakeOrderedAndProject(limit=10" in _plan(engagement.top_liked(spark, tables))
+    assert "TakeOrderedAndProject(limit=30" in _plan(commerce.june_view_dates(spark, tables))
+
+
+def test_per_group_rankings_limit_rows_before_the_shuffle(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+    for df in (engagement.weekly_engagement_top(spark, tables), engagement.engagement_report(spark, tables),
+               vectors.vector_top_similar(spark, tables)):
+        plan = _plan(df)
+        assert "WindowGroupLimit" in plan and "Partial" in plan, plan
+
+
+def test_cosine_broadcasts_only_the_bounded_hot_feature_list(spark, data_root):
+    plan = _plan(vectors.cosine_pairs(spark, os.path.join(data_root, "odd")))
+    assert "TakeOrderedAndProject(limit=1024" in plan
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+    for df in (logs.access_log_report(spark, tables), cells.visible_cells(spark, tables),
+               cluster.monitor_series(spark, tables), pipetext.word_count(spark, tables)):
+        plan = _plan(df)
+        assert "partial_" in plan, plan
