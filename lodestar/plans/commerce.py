@@ -76,20 +76,17 @@ def purchase_forecast(spark: SparkSession, tables: str) -> DataFrame:
 
 def unforecast_buyers(spark: SparkSession, tables: str) -> DataFrame:
     """September profiles of users who received no forecast."""
-    profiles = _profiles(spark, tables)
-    return ops.users_without_forecast(profiles, ops.purchase_forecast(profiles))
+    return ops.users_without_forecast(_profiles(spark, tables))
 
 
 def forecast_accuracy(spark: SparkSession, tables: str) -> DataFrame:
     """Share of forecasts whose store matches the September profile."""
-    profiles = _profiles(spark, tables)
-    return ops.forecast_accuracy(ops.purchase_forecast(profiles), profiles)
+    return ops.forecast_accuracy(_profiles(spark, tables))
 
 
 def forecast_by_store(spark: SparkSession, tables: str) -> DataFrame:
     """Per forecast store, its forecasts and how many of them were right."""
-    profiles = _profiles(spark, tables)
-    return ops.forecast_by_store(ops.purchase_forecast(profiles), profiles)
+    return ops.forecast_by_store(_profiles(spark, tables))
 
 
 def holdout_lookup(spark: SparkSession, tables: str) -> DataFrame:
@@ -125,7 +122,6 @@ def run_order_job(
     """
     order_lines = shop.read_lines_with_file(spark, orders_location)
     shop.order_rejects(order_lines).write.mode("errorifexists").parquet(quarantine)
-    profiles = ops.monthly_profiles(shop.order_scan(order_lines))
-    result = ops.users_without_forecast(profiles, ops.purchase_forecast(profiles))
+    result = ops.users_without_forecast(ops.monthly_profiles(shop.order_scan(order_lines)))
     result.write.mode("errorifexists").parquet(output)
     return spark.read.parquet(output)

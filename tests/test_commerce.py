@@ -88,17 +88,19 @@ def test_users_without_forecast(spark):
     rows += [("u2", m, 2, 1, 1) for m in ("2015-06", "2015-08", "2015-09")]
     rows += [("u3", "2015-09", 3, 4, 5)]
     profiles = _profiles(spark, rows)
-    got = sorted(tuple(r) for r in ops.users_without_forecast(profiles, ops.purchase_forecast(profiles)).collect())
+    got = sorted(tuple(r) for r in ops.users_without_forecast(profiles).collect())
     assert got == [("u2", 2, 1, 1), ("u3", 3, 4, 5)]
 
 
 def test_forecast_accuracy_counts_absent_users_as_misses(spark):
-    forecast = spark.createDataFrame([("a", 1, 1, 1), ("b", 2, 1, 1), ("c", 3, 1, 1)],
-                                     "userid string, store bigint, avg_n bigint, avg_amt bigint")
-    profiles = _profiles(spark, [("a", "2015-09", 1, 1, 1), ("b", "2015-09", 9, 1, 1)])
-    row = ops.forecast_accuracy(forecast, profiles).first()
+    rows = [(u, m, store, 1, 1) for u, store in (("a", 1), ("b", 2), ("c", 3)) for m in ops.TRAINING]
+    rows += [("a", "2015-09", 1, 1, 1), ("b", "2015-09", 9, 1, 1), ("d", "2015-09", 4, 1, 1)]
+    profiles = _profiles(spark, rows)
+    row = ops.forecast_accuracy(profiles).first()
     assert (row.hits, row.forecasts) == (1, 3) and abs(row.accuracy - 1 / 3) < 1e-12
-    empty = ops.forecast_accuracy(forecast.limit(0), profiles).first()
+    by_store = sorted(tuple(r) for r in ops.forecast_by_store(profiles).collect())
+    assert by_store == [(1, 1, 1), (2, 1, 0), (3, 1, 0)]
+    empty = ops.forecast_accuracy(profiles.where("period = '2015-09'")).first()
     assert (empty.hits, empty.forecasts, empty.accuracy) == (0, 0, None)
 
 
