@@ -116,3 +116,12 @@ def test_docs_export_matches_python_on_odd_tables(spark, data_root):
     rows = engagement.docs_export_json(spark, tables).collect()
     assert len(rows) == len(expected)
     assert {r.id: json.loads(r.value) for r in rows} == expected
+
+
+def test_failed_relational_append_fails_the_job(spark):
+    import pytest
+
+    rows = jdbc.with_constants(spark.createDataFrame([("x",)], "name string"), {"value": "abcd"})
+    # an unknown JDBC scheme: the write fails without any database being contacted
+    with pytest.raises(Exception, match="(?i)driver"):
+        jdbc.jdbc_append(rows, "jdbc:lodestar-missing://nowhere/db", "report")
