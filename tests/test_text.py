@@ -55,3 +55,14 @@ def test_row_ids_with_descending_order(spark):
     df = spark.createDataFrame([("b", True), ("a", False), (None, True), ("c", True)], "term string, flag boolean")
     numbered = assign_row_ids(df, [F.col("flag").desc(), F.col("term").asc_nulls_last()]).orderBy("id").collect()
     assert [(r.id, r.term) for r in numbered] == [(0, "b"), (1, "c"), (2, None), (3, "a")]
+
+
+def test_row_ids_and_filters_on_empty_input(spark):
+    from lodestar.operators.rows import keep_non_null, keep_where
+
+    empty = spark.createDataFrame([], "line_no bigint, pos int, token string")
+    assert assign_row_ids(empty, ["line_no", "pos"]).count() == 0
+    df = spark.createDataFrame([(1, None), (2, "x")], "k int, v string")
+    assert [r.k for r in keep_non_null(df, ["v"]).collect()] == [2]
+    assert keep_where(df, F.lit(False)).count() == 0
+    assert keep_where(df, F.col("v") == "x").columns == ["k", "v"]
