@@ -54,3 +54,19 @@ def test_weekly_top_groups_by_monday(spark):
     got = sorted(tuple(r) for r in ops.weekly_engagement_top(docs).collect())
     assert got == [(dt.date(2016, 6, 6), "like", 1, "1", 1), (dt.date(2016, 6, 6), "like", 2, "2", 1),
                    (dt.date(2016, 6, 13), "like", 1, "1", 1)]
+
+
+def test_iso_utc_ignores_the_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from lodestar.functions.dates import iso_utc
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        # 05:30 and 06:30 UTC on 2016-11-06 are both 01:30 in New York (the repeated hour)
+        df = spark.createDataFrame([(1478410200,), (1478413800,), (-86399,), (None,)], "s bigint")
+        got = [r[0] for r in df.select(iso_utc(F.timestamp_seconds("s"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == ["2016-11-06T05:30:00Z", "2016-11-06T06:30:00Z", "1969-12-31T00:00:01Z", None]
