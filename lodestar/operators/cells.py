@@ -27,10 +27,17 @@ def _bytes(text: str):
 
 
 def tokens_to_cells(lines: DataFrame, col: str, sep: str, row_key: str, family: str,
-                    value: str = "1") -> DataFrame:
-    """One cell per distinct token: the token (UTF-8) is the qualifier holding ``value``."""
+                    value: str = "1", distinct: bool = True) -> DataFrame:
+    """One cell per distinct token: the token (UTF-8) is the qualifier holding ``value``.
+
+    With ``distinct=False`` a token seen many times gives that many identical
+    cells, for consumers that combine cells by coordinate anyway (a bulk put),
+    which saves a shuffle.
+    """
     tokens = lines.select(F.explode(split_keep_inner(col, sep)).alias("_t"))
-    qualifiers = tokens.select(F.encode("_t", "UTF-8").alias("qualifier")).distinct()
+    qualifiers = tokens.select(F.encode("_t", "UTF-8").alias("qualifier"))
+    if distinct:
+        qualifiers = qualifiers.distinct()
     return qualifiers.select(
         _bytes(row_key).alias("row_key"), _bytes(family).alias("family"), "qualifier", _bytes(value).alias("value")
     )

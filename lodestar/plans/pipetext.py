@@ -72,7 +72,8 @@ def tokens_to_cells(spark: SparkSession, tables: str) -> DataFrame:
 def token_cell_put(spark: SparkSession, tables: str) -> DataFrame:
     """Bulk-put the token cells into the cell table; its visible cells after the put."""
     cells = read_table(spark, tables, "cells")
-    return cell_ops.cell_put(cells, tokens_to_cells(spark, tables))
+    puts = cell_ops.tokens_to_cells(_lines(spark, tables), "value", SEP, TOKEN_ROW_KEY, TOKEN_FAMILY, distinct=False)
+    return cell_ops.cell_put(cells, puts)
 
 
 def token_people_ingest(spark: SparkSession, tables: str) -> DataFrame:
