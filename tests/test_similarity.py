@@ -59,3 +59,17 @@ def test_term_flags(spark):
     ordered = terms.term_flag_order(terms.term_flag_counts(df)).orderBy("pos").collect()
     assert [tuple(r) for r in ordered] == [(1, "b", True, 3), (2, None, True, 1), (3, "a", False, 2),
                                            (4, "c", False, 1)]
+
+
+def test_cosine_is_symmetric_and_bounded_on_odd_tables(spark, data_root):
+    import os
+
+    vectors = spark.read.parquet(os.path.join(data_root, "odd", "sparse_vectors.parquet"))
+    pairs = sim.cosine_pairs(vectors)
+    swapped = pairs.selectExpr("right_id AS left_id", "left_id AS right_id")
+    there = {(r.left_id, r.right_id): r.cosine for r in sim.cosine_with_pairs(vectors, vectors, pairs).collect()}
+    back = {(r.right_id, r.left_id): r.cosine for r in sim.cosine_with_pairs(vectors, vectors, swapped).collect()}
+    assert there.keys() == back.keys()
+    for key, value in there.items():
+        assert (value is None and back[key] is None) or abs(value - back[key]) < 1e-12
+        assert value is None or -1.0 <= value <= 1.0
