@@ -114,3 +114,23 @@ def test_text_lines_keep_file_order_across_files_and_splits(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [r.value for r in numbered] == expected
+
+
+def test_command_line_runs_the_order_and_cluster_jobs(spark, scratch):
+    from lodestar.cli import main
+
+    orders, views = os.path.join(scratch, "orders"), os.path.join(scratch, "views")
+    os.makedirs(orders)
+    os.makedirs(views)
+    with open(os.path.join(orders, "o.csv"), "w") as fh:
+        fh.write("storeid,catid_1,catid_2,orderno,datestime,amt,userid\n3,a,b,1,20150902000000,10,u9\n,,\n")
+    with open(os.path.join(views, "v.csv"), "w") as fh:
+        fh.write("dates,time,storeid,catid_1,catid_2,userid\n")
+    main(["orders", views, orders, os.path.join(scratch, "out"), os.path.join(scratch, "bad")])
+    assert [tuple(r) for r in spark.read.parquet(os.path.join(scratch, "out")).collect()] == [("u9", 3, 1, 10)]
+    assert [r.reason for r in spark.read.parquet(os.path.join(scratch, "bad")).collect()] == ["short"]
+    index = os.path.join(scratch, "index.json")
+    with open(index, "w") as fh:
+        fh.write(json.dumps({"message": _status("2016-01-26", "mon.b", 3)}) + "\n")
+    main(["cluster", index, os.path.join(scratch, "series")])
+    assert [r["values"] for r in spark.read.parquet(os.path.join(scratch, "series")).collect()] == [[None, 3.0, None]]
