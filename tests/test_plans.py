@@ -9,16 +9,18 @@ from lodestar.plans import cells, cluster, commerce, engagement, logs, people, p
 
 BATCH_JOBS = [
     (commerce, ["order_scan", "order_rejects", "view_scan", "monthly_profiles", "purchase_forecast",
-                "unforecast_buyers", "forecast_accuracy", "holdout_lookup", "june_view_dates", "three_month_join"]),
+                "unforecast_buyers", "forecast_accuracy", "holdout_lookup", "june_view_dates", "three_month_join",
+                "forecast_by_store", "store_month_funnel"]),
     (engagement, ["request_urls", "like_captures", "top_liked", "weekly_engagement_top", "engagement_report",
                   "gender_counts", "posted_iso"]),
-    (logs, ["access_log_fields", "access_log_report", "replicated_lines"]),
+    (logs, ["access_log_fields", "access_log_report", "replicated_lines", "access_log_hourly",
+            "access_log_top_clients"]),
     (pipetext, ["pipe_tokens", "word_count", "character_count", "tokens_to_cells", "token_cell_put"]),
-    (cells, ["visible_cells", "cell_get", "cell_rows_render", "cell_delete"]),
+    (cells, ["visible_cells", "cell_get", "cell_rows_render", "cell_delete", "counter_totals"]),
     (people, ["people_upsert", "people_by_name"]),
     (vectors, ["vector_norms", "cosine_pairs", "vector_top_similar", "term_flag_counts"]),
     (cluster, ["status_observations", "daily_index", "monitor_series", "monitor_series_long",
-               "distinct_series_count"]),
+               "distinct_series_count", "monitor_gaps"]),
 ]
 CASES = [(module, name) for module, names in BATCH_JOBS for name in names]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "MapInPandas"]
