@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import bpe, embedding_dedup, mixing, simhash, url_filter
+from lodestar.llm import bpe, embedding_dedup, mixing, repeats, simhash, toxicity, url_filter
 from lodestar.sources.tables import read_table
 
 # Hosts and path starts whose pages are taken or left out.
@@ -64,3 +64,29 @@ def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Links and near-duplicate component of every embedding."""
     return embedding_dedup.near_duplicates(read_table(spark, tables, "embeddings").select("vec_id", "embedding"))
+
+
+def held_out(id: Column) -> Column:
+    """Whether a document's label is kept from training: one in four, by a checksum of its id."""
+    return F.coalesce(F.crc32(id.cast("string")) % 4 == 2, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labels that are not held out."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables, "labels").select("doc_id", "toxic").where(~held_out(F.col("doc_id")))
+    return toxicity.score_texts(docs, labels).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted", "evidence"
+    )
+
+
+def repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings of earlier ones."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
