@@ -2,9 +2,9 @@
 
 The suffixes of all documents are put in order bucket by bucket, so that memory holds one bucket at a time.
 Only suffixes that tie over ``length`` bytes matter, and a difference cover finds them before any is sorted:
-of each period of 31 positions, six are sampled, chosen such that every two positions have a common offset
-below 31 at which both are sampled. If two documents share 50 bytes, they therefore share one of the
-20-byte strings at the samples. The samples are ranked first, and only suffixes near a sample whose rank
+of each period of 21 positions, five are sampled, chosen such that every two positions have a common offset
+below 21 at which both are sampled. If two documents share 50 bytes, they therefore share one of the
+30-byte strings at the samples. The samples are ranked first, and only suffixes near a sample whose rank
 another text shares are sorted and compared in full.
 
 A bucket is a range of fingerprints of the strings, which keeps buckets even whatever letters are common.
@@ -19,10 +19,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.storage import written
+from lodestar.llm.storage import release_shuffles, written
 
-PERIOD = 31
-COVER = (1, 5, 11, 24, 25, 27)  # every difference modulo 31 occurs between two of these
+PERIOD = 21
+COVER = (0, 1, 4, 14, 16)  # every difference modulo 21 occurs between two of these
 TEXT_AT_ONCE = 8 << 20
 BUCKET_BYTES = 16 << 20  # text whose suffixes make one bucket, on average
 NO_ID = (1 << 63) - 1  # rows without id come after all others
@@ -149,7 +149,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id: str = "doc_id", text:
     Texts are UTF-8 bytes; NULL counts as empty. A byte goes if a string of ``length`` bytes that covers it also
     starts in a document with a smaller id; strings are judged on the input. ``spans`` are the maximal removed
     runs as (start, end). Rows of the same id do not affect each other, and rows without id come after all
-    others. ``text`` becomes binary, as a cut may fall inside a character. ``length`` must be at least 38.
+    others. ``text`` becomes binary, as a cut may fall inside a character. ``length`` must be at least 28.
     """
     sample = length - PERIOD + 1
     others = [c for c in docs.columns if c != text]
@@ -176,6 +176,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id: str = "doc_id", text:
     first = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = digests.join(first, "digest").where("id > first").select("key", F.lit(True).alias("copy")).distinct()
     known = written(ranked.join(copies, "key", "full"), "repeated-samples")
+    release_shuffles(docs.sparkSession)
 
     def suspects(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -195,6 +196,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id: str = "doc_id", text:
     fields = "bytes binary, id bigint, key bigint, copy boolean, starts binary, ends binary"
     near = rows.join(known, "key", "left").select("row", "bytes", "id", "key", "copy", "marks")
     near = written(near.mapInPandas(suspects, f"row {kind}, {fields}"), "suspect-strings")
+    release_shuffles(docs.sparkSession)
     ranges = lambda f, i: tuple(np.frombuffer(f[name][i], "<i8") for name in ("starts", "ends"))
 
     def strings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -204,6 +206,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id: str = "doc_id", text:
     open_rows = F.octet_length("starts") > 0
     dealt = near.where(open_rows).select("bytes", "id", "key", "starts", "ends").mapInPandas(strings, DEALT)
     repeated = written(mark_repeats(dealt, "<u8", earlier=True), "repeated-strings")
+    release_shuffles(docs.sparkSession)
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

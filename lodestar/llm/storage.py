@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 
 from lodestar.session import new_work_dir
 
@@ -16,3 +18,13 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(spark, purpose)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished jobs now.
+
+    It deletes them once the garbage collector finds that nothing refers to them. A driver that makes
+    little garbage would keep those of one pass over a corpus while the next pass writes its own.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
