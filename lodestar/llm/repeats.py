@@ -13,6 +13,7 @@ A bucket is a range of fingerprints of the strings, which keeps buckets even wha
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ PERIOD = 21
 COVER = (0, 1, 4, 14, 16)  # every difference modulo 21 occurs between two of these
 TEXT_AT_ONCE = 8 << 20
 BUCKET_BYTES = 16 << 20  # text whose suffixes make one bucket, on average
+TURNS = 3  # shares of the buckets that are sorted one after another, which divides the disk that sorting needs
 NO_ID = (1 << 63) - 1  # rows without id come after all others
 
 
@@ -49,8 +51,11 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
-def deal_out(texts: list[bytes], keys: list[int], ids: list[int], places: Callable[[int], np.ndarray], length: int, buckets: int, kind: str) -> Iterator[pd.DataFrame]:
-    """The fingerprints at ``places`` of each text, a row for each bucket; documents keep the order of their places."""
+def deal_out(texts: list[bytes], keys: list[int], ids: list[int], places: Callable[[int], np.ndarray], length: int, buckets: int, kind: str, turn: int = 0, turns: int = 1) -> Iterator[pd.DataFrame]:
+    """The fingerprints at ``places`` of each text, a row for each bucket; documents keep the order of their places.
+
+    Of ``turns`` equal shares of the buckets, only one is dealt out.
+    """
     hashes = []
     for i, text in enumerate(texts):
         at = places(i)
@@ -58,6 +63,9 @@ def deal_out(texts: list[bytes], keys: list[int], ids: list[int], places: Callab
     counts = np.array([len(h) for h in hashes])
     owner, hashes = np.repeat(np.arange(len(texts)), counts), np.concatenate(hashes)
     bucket = bucket_of(hashes, buckets)
+    if turns > 1:
+        now = bucket % turns == turn
+        bucket, owner, hashes = bucket[now], owner[now], hashes[now]
     order = np.argsort(bucket.astype(np.uint16) if buckets < 1 << 16 else bucket, kind="stable")
     bucket, owner, hashes = bucket[order], owner[order], hashes[order].astype(kind)
     starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]) if len(bucket) else []
@@ -103,8 +111,11 @@ def mark_repeats(dealt: DataFrame, kind: str, earlier: bool) -> DataFrame:
             }
         )
 
-    marks = dealt.groupBy("bucket").applyInPandas(sort, "key bigint, bucket bigint, marks binary")
-    # At most one entry for each bucket.
+    return dealt.groupBy("bucket").applyInPandas(sort, "key bigint, bucket bigint, marks binary")
+
+
+def by_document(marks: DataFrame) -> DataFrame:
+    """All marks of each document together; there is one entry for each bucket at most."""
     return marks.groupBy("key").agg(F.collect_list(F.struct("bucket", "marks")).alias("marks"))
 
 
@@ -161,7 +172,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id: str = "doc_id", text:
         F.xxhash64(F.lit(1), id, F.coalesce(F.col(text), F.lit(""))).alias("key"),
     )
     total = rows.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
-    buckets = 1 + total // BUCKET_BYTES
+    buckets = TURNS + total // BUCKET_BYTES
 
     def samples(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in _few_at_once(frames):
@@ -175,7 +186,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id: str = "doc_id", text:
     digests = rows.where(F.octet_length("bytes") >= length).select("id", "key", F.sha2("bytes", 256).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = digests.join(first, "digest").where("id > first").select("key", F.lit(True).alias("copy")).distinct()
-    known = written(ranked.join(copies, "key", "full"), "repeated-samples")
+    known = written(by_document(ranked).join(copies, "key", "full"), "repeated-samples")
     release_shuffles(docs.sparkSession)
 
     def suspects(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -199,14 +210,19 @@ def remove_repeats(docs: DataFrame, length: int = 50, id: str = "doc_id", text:
     release_shuffles(docs.sparkSession)
     ranges = lambda f, i: tuple(np.frombuffer(f[name][i], "<i8") for name in ("starts", "ends"))
 
-    def strings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in _few_at_once(frames):
-            yield from deal_out(f["bytes"], f["key"], f["id"], lambda i: within(*ranges(f, i)), length, buckets, "<u8")
-
     open_rows = F.octet_length("starts") > 0
-    dealt = near.where(open_rows).select("bytes", "id", "key", "starts", "ends").mapInPandas(strings, DEALT)
-    repeated = written(mark_repeats(dealt, "<u8", earlier=True), "repeated-strings")
-    release_shuffles(docs.sparkSession)
+    suspect = near.where(open_rows).select("bytes", "id", "key", "starts", "ends")
+    marks = []
+    for turn in range(TURNS):
+
+        def strings(frames: Iterator[pd.DataFrame], turn: int = turn) -> Iterator[pd.DataFrame]:
+            for f in _few_at_once(frames):
+                places = lambda i: within(*ranges(f, i))
+                yield from deal_out(f["bytes"], f["key"], f["id"], places, length, buckets, "<u8", turn, TURNS)
+
+        marks.append(written(mark_repeats(suspect.mapInPandas(strings, DEALT), "<u8", earlier=True), "repeated-strings"))
+        release_shuffles(docs.sparkSession)
+    repeated = by_document(reduce(DataFrame.unionAll, marks))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -224,8 +240,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, id: str = "doc_id", text:
 
     result = f"row {kind}, bytes binary, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>"
     columns = ["row", "bytes", "copy", "starts", "ends"]
+    marks_type = repeated.schema["marks"].dataType
     # Only texts with suspect strings are shuffled once more.
-    decided = near.where(~open_rows).select(*columns, F.lit(None).cast(repeated.schema["marks"].dataType).alias("marks"))
+    decided = near.where(~open_rows).select(*columns, F.lit(None).cast(marks_type).alias("marks"))
     rest = near.where(open_rows).join(repeated, "key", "left").select(*columns, "marks")
     done = decided.unionAll(rest).mapInPandas(cut, result)
     kept_names = [F.col("bytes").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns if c not in ("n_bytes", "n_removed", "spans")]
