@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import bpe, embedding_dedup, mixing, repeats, simhash, toxicity, url_filter
+from lodestar.llm import bpe, embedding_dedup, mixing, page_text, repeats, simhash, toxicity, url_filter
 from lodestar.sources.tables import read_table
 
 # Hosts and path starts whose pages are taken or left out.
@@ -90,3 +90,9 @@ def repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("text", 256).alias("kept_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page."""
+    pages = page_text.main_text(read_table(spark, tables, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))

@@ -12,7 +12,7 @@ A bucket is a range of fingerprints of the strings, which keeps buckets even wha
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -30,8 +30,10 @@ TURNS = 3  # shares of the buckets that are sorted one after another, which divi
 NO_ID = (1 << 63) - 1  # rows without id come after all others
 
 
-def string_hashes(text: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+def string_hashes(text: bytes, at: np.ndarray, length: int) -> np.ndarray:
     """64-bit fingerprints of the ``length`` bytes (8 at least) that start at each position of ``text``."""
+    if not len(at):
+        return np.zeros(0, np.uint64)
     eight = np.ndarray((len(text) - 7,), "<u8", text, strides=(1,))
     hashes = np.full(len(at), length, np.uint64)
     for start in [*range(0, length - 8, 8), length - 8]:
@@ -51,17 +53,15 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
-def deal_out(texts: list[bytes], keys: list[int], ids: list[int], places: Callable[[int], np.ndarray], length: int, buckets: int, kind: str, turn: int = 0, turns: int = 1) -> Iterator[pd.DataFrame]:
-    """The fingerprints at ``places`` of each text, a row for each bucket; documents keep the order of their places.
+def deal_out(
+    hashes: list[np.ndarray], keys: Sequence[int], ids: Sequence[int], buckets: int, kind: str, turn: int = 0, turns: int = 1
+) -> pd.DataFrame:
+    """Each document's fingerprints, a row for each bucket; documents keep the order of their own.
 
     Of ``turns`` equal shares of the buckets, only one is dealt out.
     """
-    hashes = []
-    for i, text in enumerate(texts):
-        at = places(i)
-        hashes.append(string_hashes(np.frombuffer(text, np.uint8), at, length) if len(at) else np.zeros(0, np.uint64))
     counts = np.array([len(h) for h in hashes])
-    owner, hashes = np.repeat(np.arange(len(texts)), counts), np.concatenate(hashes)
+    owner, hashes = np.repeat(np.arange(len(hashes)), counts), np.concatenate(hashes)
     bucket = bucket_of(hashes, buckets)
     if turns > 1:
         now = bucket % turns == turn
@@ -74,7 +74,7 @@ def deal_out(texts: list[bytes], keys: list[int], ids: list[int], places: Callab
     for start, end in zip(starts, [*starts[1:], len(bucket)]):
         own, count = np.unique(owner[start:end], return_counts=True)
         rows.append((bucket[start], keys[own].tobytes(), ids[own].tobytes(), count.astype("<u4").tobytes(), hashes[start:end].tobytes()))
-    yield pd.DataFrame(rows, columns=["bucket", "keys", "ids", "counts", "hashes"])
+    return pd.DataFrame(rows, columns=["bucket", "keys", "ids", "counts", "hashes"])
 
 
 DEALT = "bucket bigint, keys binary, ids binary, counts binary, hashes binary"
@@ -119,15 +119,18 @@ def by_document(marks: DataFrame) -> DataFrame:
     return marks.groupBy("key").agg(F.collect_list(F.struct("bucket", "marks")).alias("marks"))
 
 
-def marked_places(text: np.ndarray, at: np.ndarray, length: int, buckets: int, marks: list) -> np.ndarray:
+def marked(hashes: np.ndarray, buckets: int, marks: list) -> np.ndarray:
+    """Which of a document's fingerprints were marked."""
+    found, bucket = np.zeros(len(hashes), bool), bucket_of(hashes, buckets)
+    for row in marks:
+        own = np.flatnonzero(bucket == row["bucket"])
+        found[own] = np.unpackbits(np.frombuffer(row["marks"], np.uint8), count=len(own)).astype(bool)
+    return found
+
+
+def marked_places(text: bytes, at: np.ndarray, length: int, buckets: int, marks: list | None) -> np.ndarray:
     """The places among ``at`` whose strings were marked."""
-    found = np.zeros(len(at), bool)
-    if len(at) and marks is not None and len(marks):
-        bucket = bucket_of(string_hashes(text, at, length), buckets)
-        for row in marks:
-            own = np.flatnonzero(bucket == row["bucket"])
-            found[own] = np.unpackbits(np.frombuffer(row["marks"], np.uint8), count=len(own)).astype(bool)
-    return at[found]
+    return at[marked(string_hashes(text, at, length), buckets, marks)] if marks is not None else at[:0]
 
 
 def stretches(starts: np.ndarray, before: int, after: int, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -176,8 +179,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, id: str = "doc_id", text:
 
     def samples(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in _few_at_once(frames):
-            places = lambda i: sample_places(len(f["bytes"][i]), sample)
-            yield from deal_out(f["bytes"], f["key"], f["same"], places, sample, buckets, "<u4")
+            hashes = [string_hashes(t, sample_places(len(t), sample), sample) for t in f["bytes"]]
+            yield deal_out(hashes, f["key"], f["same"], buckets, "<u4")
 
     # Copies of a text share one number here, as their strings need no comparison with each other.
     numbered = rows.select("bytes", "key", F.xxhash64("bytes").alias("same"))
@@ -195,10 +198,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, id: str = "doc_id", text:
             for content, marks, copy in zip(frame["bytes"], frame["marks"], frame["copy"]):
                 low = high = np.zeros(0, np.int64)
                 if copy is not True and marks is not None:
-                    own = np.frombuffer(content, np.uint8)
-                    at = marked_places(own, sample_places(len(own), sample), sample, buckets, marks)
+                    at = marked_places(content, sample_places(len(content), sample), sample, buckets, marks)
                     # The strings of full length around a marked sample.
-                    low, high = stretches(at, PERIOD - 1, 1, len(own) - length + 1)
+                    low, high = stretches(at, PERIOD - 1, 1, len(content) - length + 1)
                 starts.append(low.astype("<i8").tobytes())
                 ends.append(high.astype("<i8").tobytes())
             yield frame.drop(columns="marks").assign(starts=starts, ends=ends)
@@ -217,8 +219,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, id: str = "doc_id", text:
 
         def strings(frames: Iterator[pd.DataFrame], turn: int = turn) -> Iterator[pd.DataFrame]:
             for f in _few_at_once(frames):
-                places = lambda i: within(*ranges(f, i))
-                yield from deal_out(f["bytes"], f["key"], f["id"], places, length, buckets, "<u8", turn, TURNS)
+                hashes = [string_hashes(t, within(*ranges(f, i)), length) for i, t in enumerate(f["bytes"])]
+                yield deal_out(hashes, f["key"], f["id"], buckets, "<u8", turn, TURNS)
 
         marks.append(written(mark_repeats(suspect.mapInPandas(strings, DEALT), "<u8", earlier=True), "repeated-strings"))
         release_shuffles(docs.sparkSession)
@@ -231,9 +233,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, id: str = "doc_id", text:
                 if copy is True:
                     low, high = np.array([0]), np.array([len(content)])
                 else:
-                    own = np.frombuffer(content, np.uint8)
                     at = within(*ranges(frame, i)) if marks is not None else np.zeros(0, np.int64)
-                    low, high = stretches(marked_places(own, at, length, buckets, marks), 0, length, len(own))
+                    low, high = stretches(marked_places(content, at, length, buckets, marks), 0, length, len(content))
                 kept.append(b"".join(content[a:b] for a, b in zip([0, *high], [*low, len(content)])))
                 spans.append([{"start": int(a), "end": int(b)} for a, b in zip(low, high)])
             yield frame[["row", "bytes"]].assign(bytes=kept, n_bytes=[len(c) for c in frame["bytes"]], spans=spans)
