@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import bpe, embedding_dedup, mixing, page_text, repeats, simhash, toxicity, url_filter
+from lodestar.llm import bpe, embedding_dedup, licences, mixing, neighbours, page_text, repeats, simhash, toxicity, url_filter
 from lodestar.sources.tables import read_table
 
 # Hosts and path starts whose pages are taken or left out.
@@ -96,3 +96,14 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every page."""
     pages = page_text.main_text(read_table(spark, tables, "pages").select("page_id", "url", "html"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def licence_statements(spark: SparkSession, tables: str) -> DataFrame:
+    """Every licence statement in the documents, with its family."""
+    return licences.scan_licences(read_table(spark, tables, "documents").select("doc_id", "text"))
+
+
+def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest other embeddings of every hundredth one."""
+    vectors = read_table(spark, tables, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest_neighbours(vectors, "vec_id % 100 = 0").select("query_id", F.col("rank").cast("int"), "vec_id", "score")
