@@ -99,7 +99,8 @@ def informative_terms(texts: DataFrame) -> list[str]:
                     words = set(WORD.findall((text or "").lower()))
                     held[int(toxic > 0)].update({term for word in words for term in terms_of(word)} | {""})
                 for toxic, texts_with in held.items():
-                    yield pd.DataFrame({"term": texts_with.keys(), "toxic": toxic, "n": texts_with.values()})
+                    if texts_with:
+                        yield pd.DataFrame({"term": texts_with.keys(), "toxic": toxic, "n": texts_with.values()})
 
     held = texts.select("text", "toxic").mapInPandas(each, "term string, toxic bigint, n bigint")
     bad, good = (F.sum(F.when(F.col("toxic") == kind, F.col("n")).otherwise(0)) for kind in (1, 0))
