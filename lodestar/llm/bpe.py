@@ -28,7 +28,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # White space beside a space: there, words do not simply start at the space.
 WIDE_GAP = regex.compile(r"\s | \s|^ | $")
 NEVER = 1 << 60
-KNOWN_PARTS = 1_000_000  # encodings a worker remembers before it starts afresh
+KNOWN_PARTS = 250_000  # encodings a worker remembers before it starts afresh
 CHUNK_CHARS = 1 << 20  # text split into words at a time
 
 
