@@ -22,7 +22,8 @@ def split_keep_inner(col: Column | str, sep: str) -> Column:
     if sep == "":
         return F.split(col, "")
     pattern = _quoted(sep)
-    stripped = F.regexp_replace(col, f"(?:{pattern})+\\z", "")
+    # Trimming takes time in proportion to the text; the pattern is for longer separators only.
+    stripped = F.rtrim(col, F.lit(sep)) if len(sep) == 1 else F.regexp_replace(col, f"(?:{pattern})+\\z", "")
     return (
         F.when(col == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

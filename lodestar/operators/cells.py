@@ -17,9 +17,6 @@ from lodestar.functions.text import split_keep_inner, utf8_text
 
 COORDINATE = ["row_key", "family", "qualifier"]
 COUNTER_QUALIFIER = b"counter"
-# Rows are rendered first per (row, family, leading qualifier bytes): a prefix keeps
-# the byte order of qualifiers, and two bytes split a hot row into many groups.
-LEAD_BYTES = 2
 
 
 def _bytes(text: str):
@@ -68,9 +65,7 @@ def requested_keys(ids: DataFrame, col: str) -> DataFrame:
 
 def cell_get(cells: DataFrame, keys: DataFrame) -> DataFrame:
     """Visible cells of the requested row keys; keys without cells give nothing."""
-    return visible_cells(cells).join(keys.select("row_key"), "row_key", "left_semi").select(
-        *COORDINATE, "value"
-    )
+    return visible_cells(cells.join(keys.select("row_key"), "row_key", "left_semi")).select(*COORDINATE, "value")
 
 
 def cell_delete(cells: DataFrame, keys: DataFrame) -> DataFrame:
@@ -100,18 +95,16 @@ def render_cell_rows(cells: DataFrame) -> DataFrame:
     as unsigned bytes. Expects one cell per coordinate (visible cells)."""
     pieces = cells.select(
         "row_key", "family", "qualifier",
-        F.substring("qualifier", 1, LEAD_BYTES).alias("_lead"),
         F.concat(F.lit("("), utf8_text("qualifier"), F.lit(","),
                  render_value(F.col("qualifier"), F.col("value")), F.lit(")")).alias("_piece"),
     )
-    partial = pieces.groupBy("row_key", "family", "_lead").agg(
-        F.array_join(
-            F.transform(F.sort_array(F.collect_list(F.struct("qualifier", "_piece"))), lambda x: x["_piece"]), ""
-        ).alias("_part")
-    )
-    rows = partial.groupBy("row_key").agg(
-        F.array_join(
-            F.transform(F.sort_array(F.collect_list(F.struct("family", "_lead", "_part"))), lambda x: x["_part"]), ""
-        ).alias("_cells")
-    )
+    # Ranges of the coordinates that occur split a row with many cells over several tasks, in order.
+    ranged = pieces.repartitionByRange(*COORDINATE).withColumn("_range", F.spark_partition_id())
+    partial = ranged.groupBy("row_key", "_range").agg(_joined("family", "qualifier", "_piece").alias("_part"))
+    rows = partial.groupBy("row_key").agg(_joined("_range", "_part").alias("_cells"))
     return rows.select("row_key", F.concat(utf8_text("row_key"), F.lit(":"), F.col("_cells")).alias("line"))
+
+
+def _joined(*columns: str):
+    """The texts of the last column, joined in the order of the others."""
+    return F.array_join(F.transform(F.sort_array(F.collect_list(F.struct(*columns))), lambda x: x[columns[-1]]), "")

@@ -7,9 +7,8 @@ an equi-join of entries on the feature followed by a sum of products per pair,
 combined map-side.
 
 A feature held by a large share of the vectors (a hot feature) would put all of
-its pairs in one join task. The most frequent features (at most ``hot_limit`` of
-them, a bound that keeps the broadcast list small) whose frequency exceeds
-``block_rows`` are split into blocks of about ``block_rows`` vectors: each side
+its pairs in one join task. Every feature whose frequency exceeds ``block_rows`` is
+split into blocks of about ``block_rows`` vectors: each side
 of the join is replicated once per block of the other side, so the pairs of a
 hot feature are produced by many tasks, each owning one pair of blocks, and every
 pair still appears exactly once per shared feature.
@@ -21,38 +20,50 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _largest(features: Column) -> Column:
+    """The largest absolute weight of a map; 1 where there is none to scale by."""
+    largest = F.array_max(F.transform(F.map_values(features), lambda w: F.abs(w)))
+    return F.when(largest > 0, largest).otherwise(F.lit(1.0))
+
+
+def _scaled_norm(features: Column) -> Column:
+    """Norm of the map divided by its largest weight, whose squares cannot overflow."""
+    scale = _largest(features)
+    squares = F.aggregate(F.map_values(features), F.lit(0.0), lambda acc, w: acc + (w / scale) * (w / scale))
+    return F.sqrt(F.coalesce(squares, F.lit(0.0)))
+
+
 def norm_of(features: Column | str) -> Column:
     """Euclidean norm of a sparse vector map; 0 for an empty or NULL map."""
     features = F.col(features) if isinstance(features, str) else features
-    squares = F.aggregate(F.map_values(features), F.lit(0.0), lambda acc, w: acc + w * w)
-    return F.sqrt(F.coalesce(squares, F.lit(0.0)))
+    return _largest(features) * _scaled_norm(features)
 
 
-def vector_norms(vectors: DataFrame, id_col: str = "vec_id", features_col: str = "features",
-                 digits: int | None = None) -> DataFrame:
-    """``(id, norm)`` per vector, a row-local expression needing no shuffle; ``digits`` rounds."""
-    norm = norm_of(features_col)
-    return vectors.select(id_col, (F.round(norm, digits) if digits is not None else norm).alias("norm"))
+def vector_norms(vectors: DataFrame, id_col: str = "vec_id", features_col: str = "features") -> DataFrame:
+    """``(id, norm)`` per vector, a row-local expression needing no shuffle."""
+    return vectors.select(id_col, norm_of(features_col).alias("norm"))
 
 
 def vector_entries(vectors: DataFrame, id_col: str = "vec_id", features_col: str = "features") -> DataFrame:
-    """``(id, feature, weight, norm)`` per map entry."""
-    return vectors.select(
-        F.col(id_col).alias("id"), norm_of(features_col).alias("norm"), F.explode(features_col).alias("feature", "weight")
+    """``(id, feature, weight, norm)`` per map entry, the vector scaled by its largest weight."""
+    features = F.col(features_col)
+    entries = vectors.select(
+        F.col(id_col).alias("id"), _scaled_norm(features).alias("norm"), _largest(features).alias("_scale"),
+        F.explode(features).alias("feature", "_weight"),
     )
+    return entries.select("id", "feature", (F.col("_weight") / F.col("_scale")).alias("weight"), "norm")
 
 
-def _hot_blocks(entries: DataFrame, block_rows: int, hot_limit: int) -> DataFrame:
-    """``(feature, blocks)`` for at most ``hot_limit`` features with more than ``block_rows`` entries."""
+def _hot_blocks(entries: DataFrame, block_rows: int) -> DataFrame:
+    """``(feature, _blocks)`` for every feature with more than ``block_rows`` entries."""
     freq = entries.groupBy("feature").agg(F.count(F.lit(1)).alias("_df"))
-    top = freq.where(F.col("_df") > block_rows).orderBy(F.col("_df").desc(), "feature").limit(hot_limit)
-    return top.select("feature", F.ceil(F.col("_df") / F.lit(block_rows)).cast("int").alias("_blocks"))
+    return freq.where(F.col("_df") > block_rows).select(
+        "feature", F.ceil(F.col("_df") / F.lit(block_rows)).cast("int").alias("_blocks"))
 
 
-def _pair_products(entries: DataFrame, block_rows: int, hot_limit: int) -> DataFrame:
+def _pair_products(entries: DataFrame, block_rows: int) -> DataFrame:
     """``(left_id, right_id, product, left_norm, right_norm)`` for each shared feature, left_id < right_id."""
-    hot = F.broadcast(_hot_blocks(entries, block_rows, hot_limit))
-    blocked = entries.join(hot, "feature", "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
+    blocked = entries.join(_hot_blocks(entries, block_rows), "feature", "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
     blocked = blocked.withColumn("_block", F.pmod(F.xxhash64("id"), F.col("_blocks")).cast("int"))
     others = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
     left = blocked.select(
@@ -69,17 +80,16 @@ def _pair_products(entries: DataFrame, block_rows: int, hot_limit: int) -> DataF
 
 
 def cosine_pairs(vectors: DataFrame, id_col: str = "vec_id", features_col: str = "features",
-                 block_rows: int = 2048, hot_limit: int = 1024, digits: int | None = None) -> DataFrame:
+                 block_rows: int = 2048, digits: int | None = None) -> DataFrame:
     """``(left_id, right_id, cosine)`` for every pair of vectors sharing a feature key.
 
     The cosine is the dot product over shared keys divided by both full norms,
     NULL when a norm is 0, clamped to [-1, 1] against rounding. Sums are added in
     shuffle order, so the last bits can vary between runs; ``digits`` rounds the
-    result to make it reproducible. Features past ``hot_limit`` are not capped,
-    only left unsplit.
+    result to make it reproducible.
     """
     entries = vector_entries(vectors, id_col, features_col)
-    products = _pair_products(entries, block_rows, hot_limit)
+    products = _pair_products(entries, block_rows)
     sums = products.groupBy("left_id", "right_id").agg(
         F.sum("_product").alias("_dot"), F.max("left_norm").alias("_ln"), F.max("right_norm").alias("_rn")
     )
@@ -103,8 +113,8 @@ def cosine_with_pairs(left: DataFrame, right: DataFrame, pairs: DataFrame, id_co
         wanted.join(le, "left_id").join(re, ["right_id", "feature"])
         .groupBy("left_id", "right_id").agg(F.sum(F.col("_lw") * F.col("_rw")).alias("_dot"))
     )
-    ln = vector_norms(left, id_col, features_col).select(F.col(id_col).alias("left_id"), F.col("norm").alias("_ln"))
-    rn = vector_norms(right, id_col, features_col).select(F.col(id_col).alias("right_id"), F.col("norm").alias("_rn"))
+    ln = left.select(F.col(id_col).alias("left_id"), _scaled_norm(F.col(features_col)).alias("_ln"))
+    rn = right.select(F.col(id_col).alias("right_id"), _scaled_norm(F.col(features_col)).alias("_rn"))
     out = wanted.join(dots, ["left_id", "right_id"], "left").join(ln, "left_id", "left").join(rn, "right_id", "left")
     denom = F.col("_ln") * F.col("_rn")
     cosine = F.when(denom != 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.coalesce("_dot", F.lit(0.0)) / denom)))

@@ -67,14 +67,6 @@ def time_grid(keys: DataFrame, key: str, start: dt.date, end: dt.date, step_days
     return keys.select(key, F.explode(index_days(start, end, step_days)).alias("day"))
 
 
-def slot_values(obs: DataFrame, key: str, start: dt.date, end: dt.date, step_days: int = 1) -> DataFrame:
-    """``(key, day, value)``: per key and index day, the metric of the observation
-    with the greatest (ts, metric). Observations off the index are ignored."""
-    in_index = obs.where(F.array_contains(index_days(start, end, step_days), F.col("day")))
-    best = F.max_by("metric", F.struct("ts", "metric")).alias("value")
-    return in_index.groupBy(key, "day").agg(best)
-
-
 def series_long(obs: DataFrame, key: str, start: dt.date, end: dt.date, step_days: int = 1) -> DataFrame:
     """One row per (observed key, index day) with the slot value or NULL.
 

@@ -103,6 +103,6 @@ def run_engagement_job(spark: SparkSession, index_location: str, jdbc_url: str,
     Returns the appended rows. A failed insert fails the job.
     """
     docs = documents.document_scan(spark, index_location, documents.REQUEST_DOC_SCHEMA, index_format, index_options)
-    report = ops.engagement_tops(docs)
+    report = ops.engagement_tops(docs).coalesce(1)  # 30 rows in one transaction: all or none
     jdbc.jdbc_append(report, jdbc_url, table, jdbc_properties)
     return report

@@ -17,29 +17,24 @@ def _lines(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "access_lines")
 
 
-def _parse_input(spark: SparkSession, tables: str) -> DataFrame:
-    """Log lines spread over all cores: parsing long lines is CPU-bound."""
-    return spread(_lines(spark, tables))
-
-
 def access_log_fields(spark: SparkSession, tables: str) -> DataFrame:
     """Every log line with its nine parsed fields and whether it parsed."""
-    return ops.parse_access_log(_parse_input(spark, tables))
+    return ops.parse_access_log(_lines(spark, tables))
 
 
 def access_log_report(spark: SparkSession, tables: str) -> DataFrame:
     """Request count and byte total per (ip, user, request) over the whole log."""
-    return ops.access_log_stats(_parse_input(spark, tables))
+    return ops.access_log_stats(_lines(spark, tables))
 
 
 def access_log_hourly(spark: SparkSession, tables: str) -> DataFrame:
     """Requests and bytes per UTC hour of the logged time, for traffic reports."""
-    return ops.hourly_traffic(_parse_input(spark, tables))
+    return ops.hourly_traffic(_lines(spark, tables))
 
 
 def access_log_top_clients(spark: SparkSession, tables: str) -> DataFrame:
     """The ten client IPs sending the most parsed requests, with their bytes."""
-    return ops.top_clients(_parse_input(spark, tables), k=10)
+    return ops.top_clients(_lines(spark, tables), k=10)
 
 
 def replicated_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -51,11 +46,13 @@ def text_copy(spark: SparkSession, tables: str) -> DataFrame:
     """Copy the log lines into ``COPY_FILES`` text files and read the copy back."""
     out = new_work_dir(spark, "text-copy")
     text.text_write(_lines(spark, tables), out, files=COPY_FILES)
-    return text.text_scan(spark, out)
+    return text.text_scan(spark, out, text.LINE_END)
 
 
-def run_log_job(spark: SparkSession, log_location: str, output: str) -> DataFrame:
+def run_log_job(spark: SparkSession, log_location: str, output: str, partitions: int | None = None) -> DataFrame:
     """The log job: request count and byte total per (ip, user, request) over the
-    text files at ``log_location``, written to ``output`` as Parquet."""
-    ops.access_log_stats(spread(text.text_scan(spark, log_location))).write.mode("errorifexists").parquet(output)
+    text files at ``log_location``, written to ``output`` as Parquet.
+    ``partitions`` deals lines of few large files over that many tasks first."""
+    lines = spread(text.text_scan(spark, log_location), partitions)
+    ops.access_log_stats(lines).write.mode("errorifexists").parquet(output)
     return spark.read.parquet(output)

@@ -8,14 +8,14 @@ from lodestar.operators import similarity as sim
 from lodestar.operators import terms
 from lodestar.sources.tables import read_table
 
-# Reported similarities and norms are rounded to this many decimals so that
+# Reported similarities are rounded to this many decimals so that
 # results do not depend on the order in which partial sums were added.
 DIGITS = 10
 
 
 def vector_norms(spark: SparkSession, tables: str) -> DataFrame:
     """Euclidean norm of each sparse vector."""
-    return sim.vector_norms(read_table(spark, tables, "sparse_vectors"), digits=DIGITS)
+    return sim.vector_norms(read_table(spark, tables, "sparse_vectors"))
 
 
 def cosine_pairs(spark: SparkSession, tables: str) -> DataFrame:

@@ -48,10 +48,11 @@ def document_reindex(source: DataFrame, location: str, id_col: str = "id", fmt:
     document_write(source.drop(id_col), location, fmt, options)
 
 
-def collection_copy(source: DataFrame, location: str, id_col: str = "id", fmt: str = "parquet") -> None:
+def collection_copy(source: DataFrame, location: str, id_col: str = "id", fmt: str = "parquet",
+                    options: dict | None = None) -> None:
     """Copy a collection keeping ids: documents are written by id, so copying
     twice leaves the same collection."""
-    keyed.keyed_append(source, location, fmt=fmt)
+    keyed.keyed_append(source, location, fmt=fmt, options=options)
 
 
 def collection_read(spark: SparkSession, location: str, id_col: str = "id", fmt: str = "parquet") -> DataFrame:

@@ -19,10 +19,22 @@ from pyspark.sql import functions as F
 WRITE_STAMP = "_write_stamp"
 
 
-def keyed_append(df: DataFrame, location: str, stamp: int | Column | None = None, fmt: str = "parquet") -> None:
-    """Append ``df`` as one write; later writes win per key on read."""
+# Formats of plain files, which keep no key themselves.
+FILE_FORMATS = ("parquet", "orc", "json")
+
+
+def keyed_append(df: DataFrame, location: str, stamp: int | Column | None = None, fmt: str = "parquet",
+                 options: dict | None = None) -> None:
+    """Append ``df`` as one write; later writes win per key on read.
+
+    A store that resolves keys itself, reached through its connector, gets the rows as they are.
+    """
+    if fmt not in FILE_FORMATS:
+        df.write.format(fmt).options(**(options or {})).mode("append").save(location)
+        return
     stamp_col = stamp if isinstance(stamp, Column) else F.lit(stamp if stamp is not None else time.time_ns() // 1000)
-    df.withColumn(WRITE_STAMP, stamp_col.cast("bigint")).write.format(fmt).mode("append").save(location)
+    df.withColumn(WRITE_STAMP, stamp_col.cast("bigint")).write.format(fmt).options(**(options or {})).mode(
+        "append").save(location)
 
 
 def keyed_read(spark: SparkSession, location: str, keys: list[str], fmt: str = "parquet",
@@ -36,7 +48,9 @@ def keyed_read(spark: SparkSession, location: str, keys: list[str], fmt: str = "
     """
     rows = _load(spark, location, fmt, f"{schema}, {WRITE_STAMP} BIGINT" if schema else None)
     values = [c for c in rows.columns if c not in keys and c != WRITE_STAMP and c not in (then_by or [])]
-    return latest_per_key(rows, keys, [WRITE_STAMP, *(then_by or []), *values]).drop(WRITE_STAMP)
+    ranked = [WRITE_STAMP, *(then_by or []), *values]
+    newest = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_row"))
+    return newest.select(*[F.col(c if c in keys else f"_row.{c}").alias(c) for c in rows.columns if c != WRITE_STAMP])
 
 
 def _load(spark: SparkSession, location: str, fmt: str, schema: str | None) -> DataFrame:
@@ -111,7 +125,7 @@ def row_lines(df: DataFrame, key: str | None = None) -> DataFrame:
     """Each row as one text line '{col: value, ...}' in column order.
 
     Timestamps are written as 'yyyy-MM-ddTHH:mm:ssZ' in UTC and NULL as the text
-    ``null``. With ``key``, the key column is kept next to the line.
+    ``null``; line breaks inside a value as ``\\n`` and ``\\r``. With ``key``, the key column is kept next to the line.
     """
     from lodestar.functions.dates import iso_utc
 
@@ -119,7 +133,8 @@ def row_lines(df: DataFrame, key: str | None = None) -> DataFrame:
     for field in df.schema.fields:
         c = F.col(field.name)
         text = iso_utc(c) if field.dataType.typeName() in ("timestamp", "timestamp_ntz") else c.cast("string")
-        parts.append(F.format_string(f"{field.name}: %s", text))
+        one_line = F.replace(F.replace(text, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+        parts.append(F.format_string(f"{field.name}: %s", one_line))
     line = F.concat(F.lit("{"), F.concat_ws(", ", *parts), F.lit("}"))
     return df.select(*([key] if key else []), line.alias("value"))
 

@@ -16,12 +16,6 @@ ORDER_COLUMNS = ["storeid", "catid_1", "catid_2", "orderno", "datestime", "amt",
 VIEW_COLUMNS = ["dates", "time", "storeid", "catid_1", "catid_2", "userid"]
 HEADER_MARKER = "dates"
 
-ORDER_SCHEMA = (
-    "storeid BIGINT, catid_1 STRING, catid_2 STRING, orderno STRING, "
-    "datestime STRING, amt BIGINT, userid STRING"
-)
-VIEW_SCHEMA = "dates STRING, time STRING, storeid STRING, catid_1 STRING, catid_2 STRING, userid STRING"
-
 _DIGITS = r"^[0-9]+\z"
 _SIGNED_DIGITS = r"^-?[0-9]+\z"
 

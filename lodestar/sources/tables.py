@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,21 +27,12 @@ def stream_glob(path: str) -> str:
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread rows over the cluster's cores when the source gives fewer splits.
+    """Deal rows over ``partitions`` tasks; unchanged without a number.
 
-    For CPU-heavy per-row work (regular expressions over long lines) on inputs
-    that arrive as a few large files. Rows are hash-partitioned on their
-    position in the scan, which is stable when a task is retried, so there is
-    no sort and no skew. Inputs that already have enough splits are unchanged.
+    For CPU-heavy work on input that is known to arrive in a few large splits. Rows are
+    hash-partitioned on their position in the scan, which is stable when a task is retried.
     """
-    try:
-        target = partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except PySparkNotImplementedError:
-        return df  # Spark Connect exposes no partition count; leave the layout to the server
-    if current >= target:
-        return df
-    return df.repartition(target, F.monotonically_increasing_id())
+    return df.repartition(partitions, F.monotonically_increasing_id()) if partitions else df
 
 
 def sql_over_views(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:

@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def text_scan(spark: SparkSession, location: str) -> DataFrame:
-    """One ``value`` row per line of the text files under ``location``."""
-    return spark.read.text(location)
+LINE_END = "\n"
+
+
+def text_scan(spark: SparkSession, location: str, line_end: str | None = None) -> DataFrame:
+    """One ``value`` row per line of the text files under ``location``.
+
+    Lines end at a line feed, a carriage return or both; with ``line_end`` only there, so that any
+    other character stays part of the line.
+    """
+    return spark.read.text(location, lineSep=line_end)
 
 
 LINE_ORDER = ["_file", "_split_start", "_line"]
@@ -37,12 +44,12 @@ def text_write(lines: DataFrame, location: str, files: int | None = None, col: s
     out = lines.select(F.col(col).alias("value"))
     if files:
         out = out.repartition(files)
-    out.write.mode("errorifexists").text(location)
+    out.write.mode("errorifexists").text(location, lineSep=LINE_END)
 
 
 def text_copy(spark: SparkSession, source: str, destination: str, files: int | None = None) -> None:
     """Copy a text data set line by line between file systems."""
-    text_write(text_scan(spark, source), destination, files)
+    text_write(text_scan(spark, source, LINE_END), destination, files)
 
 
 def pair_lines(pairs: DataFrame, key: str, value: str) -> DataFrame:

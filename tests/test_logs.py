@@ -6,7 +6,7 @@ from lodestar.operators import accesslog as ops
 from lodestar.plans import logs as plans
 
 
-def _line(ip="10.0.0.1", user='"ann"', request="GET /a HTTP/1.1", status="200", size="315"):
+def _line(ip="10.0.0.1", user='"ann"', request="GET /a HTTP/1.1", status="200", size="1204"):
     return f'{ip} - {user} [01/May/2015:08:45:15 +0800] "{request}" {status} {size} "-" "agent/1.0"'
 
 
@@ -15,8 +15,8 @@ def _lines(spark, values):
 
 
 def test_two_lines_of_one_key(spark):
-    stats = ops.access_log_stats(_lines(spark, [_line(size="315"), _line(size="306")])).collect()
-    assert [tuple(r) for r in stats] == [("10.0.0.1", '"ann"', "GET /a HTTP/1.1", 2, 621)]
+    stats = ops.access_log_stats(_lines(spark, [_line(size="1204"), _line(size="77")])).collect()
+    assert [tuple(r) for r in stats] == [("10.0.0.1", '"ann"', "GET /a HTTP/1.1", 2, 1281)]
 
 
 def test_anonymous_and_unparsed_lines_share_the_null_key(spark):
@@ -37,10 +37,10 @@ def test_fields_of_parsed_and_unparsed_lines(spark):
     ])).collect()
     first = rows[0]
     assert first.matched and first.user == '"ann"' and first.time == "01/May/2015:08:45:15 +0800"
-    assert (first.status, first.bytes, first.referrer, first.agent) == (200, 315, "-", "agent/1.0")
+    assert (first.status, first.bytes, first.referrer, first.agent) == (200, 1204, "-", "agent/1.0")
     assert not rows[1].matched and rows[1].ip is None and rows[1].bytes is None
     # a NUL inside a field is extracted exactly, group by group
-    assert rows[2].matched and rows[2].request == "GET /p\u0000q HTTP/1.1" and rows[2].bytes == 315
+    assert rows[2].matched and rows[2].request == "GET /p\u0000q HTTP/1.1" and rows[2].bytes == 1204
     assert not rows[3].matched
 
 
@@ -55,4 +55,4 @@ def test_log_job_reads_text_and_writes_table(spark, scratch):
     with open(src, "w") as fh:
         fh.write(_line() + "\n" + _line(size="5") + "\nnot a log line\n")
     out = plans.run_log_job(spark, src, os.path.join(scratch, "out"))
-    assert {(r.user, r.n, r.bytes) for r in out.collect()} == {('"ann"', 2, 320), (None, 1, 0)}
+    assert {(r.user, r.n, r.bytes) for r in out.collect()} == {('"ann"', 2, 1209), (None, 1, 0)}

@@ -2,13 +2,12 @@ from lodestar.session import checkpoint_root, new_work_dir
 from lodestar.sources.tables import spread, stream_glob
 
 
-def test_spread_only_when_the_source_has_too_few_splits(spark):
+def test_spread_only_on_request(spark):
     one = spark.range(0, 1000, numPartitions=1)
     spread_out = spread(one, partitions=4)
     assert spread_out.rdd.getNumPartitions() == 4
     assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
-    many = spark.range(0, 1000, numPartitions=6)
-    assert spread(many, partitions=4) is many
+    assert spread(one) is one
 
 
 def test_work_dirs_live_under_the_checkpoint_folder(spark):

@@ -3,18 +3,18 @@ import datetime as dt
 from lodestar.operators import timeseries as ts
 
 # A made-up status line in the storage cluster's log layout.
-STATUS = ("2016-05-05 09:06:52.120000 mon.0 10.0.0.1:6789/0 120 : cluster [INF] pgmap v99: 64 pgs: 64 active+clean; "
-          "10 GB data, 30 GB used, 70 GB / 100 GB avail; 120 B/s rd, 19841 kB/s wr, 98 op/s")
+STATUS = ("2017-02-14 11:42:17.120000 mon.0 10.0.0.1:6789/0 120 : cluster [INF] pgmap v99: 64 pgs: 64 active+clean; "
+          "10 GB data, 30 GB used, 70 GB / 100 GB avail; 120 B/s rd, 20512 kB/s wr, 37 op/s")
 
 
 def test_parse_status_message(spark):
-    docs = spark.createDataFrame([(STATUS,), ("2016-05-05 09:00:00 mon.0 osd.1 boot",), (None,),
-                                  (STATUS.replace("19841", "n/a"),)], "message string")
+    docs = spark.createDataFrame([(STATUS,), ("2017-02-14 09:00:00 mon.0 osd.1 boot",), (None,),
+                                  (STATUS.replace("20512", "n/a"),)], "message string")
     rows = ts.parse_cluster_status(docs).collect()
     assert len(rows) == 1
     r = rows[0]
-    assert (r.day, r.monitor, r.metric, r.unit) == (dt.date(2016, 5, 5), "mon.0", 19841.0, "kB/s")
-    assert r.ts == dt.datetime(2016, 5, 5, 9, 6, 52, 120000)
+    assert (r.day, r.monitor, r.metric, r.unit) == (dt.date(2017, 2, 14), "mon.0", 20512.0, "kB/s")
+    assert r.ts == dt.datetime(2017, 2, 14, 11, 42, 17, 120000)
 
 
 def test_series_slots(spark):
