@@ -206,6 +206,7 @@ def encode_text(docs: DataFrame, vocabulary: str, text: str = "text", tokens: st
         for frame in frames:
             frame[tokens] = list(_vocabulary(content).encode(t or "" for t in frame["__text"]))
             yield frame.drop(columns="__text")
+        _vocabulary(content).known.clear()  # the worker goes on to other tasks, which need the memory
 
     # Only the text itself crosses to Python besides the columns that are kept.
     kept = StructType([*docs.schema.fields, StructField(tokens, BinaryType())])

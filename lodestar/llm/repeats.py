@@ -26,6 +26,7 @@ PERIOD = 21
 COVER = (0, 1, 4, 14, 16)  # every difference modulo 21 occurs between two of these
 TEXT_AT_ONCE = 4 << 20
 BUCKET_BYTES = 8 << 20  # text whose suffixes make one bucket, on average
+LEAST_BUCKETS = 64  # keeps all tasks busy on small inputs
 TURNS = 3  # shares of the buckets that are sorted one after another, which divides the disk that sorting needs
 NO_ID = (1 << 63) - 1  # rows without id come after all others
 
@@ -175,7 +176,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id: str = "doc_id", text:
         F.xxhash64(F.lit(1), id, F.coalesce(F.col(text), F.lit(""))).alias("key"),
     )
     total = rows.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
-    buckets = TURNS + total // BUCKET_BYTES
+    buckets = LEAST_BUCKETS + total // BUCKET_BYTES
 
     def samples(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in _few_at_once(frames):
