@@ -24,9 +24,9 @@ from lodestar.llm.storage import release_shuffles, written
 
 PERIOD = 21
 COVER = (0, 1, 4, 14, 16)  # every difference modulo 21 occurs between two of these
-TEXT_AT_ONCE = 4 << 20
-BUCKET_BYTES = 8 << 20  # text whose suffixes make one bucket, on average
-LEAST_BUCKETS = 64  # keeps all tasks busy on small inputs
+TEXT_AT_ONCE = 8 << 20
+BUCKET_BYTES = 16 << 20  # text whose suffixes make one bucket, on average
+LEAST_BUCKETS = 40  # keeps all tasks busy on small inputs
 TURNS = 3  # shares of the buckets that are sorted one after another, which divides the disk that sorting needs
 NO_ID = (1 << 63) - 1  # rows without id come after all others
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,4 +28,5 @@ def release_shuffles(spark: SparkSession) -> None:
     little garbage would keep those of one pass over a corpus while the next pass writes its own.
     """
     gc.collect()
+    time.sleep(1)  # events of the last job refer to its plan until all listeners have seen them
     spark.sparkContext._jvm.System.gc()
