@@ -68,9 +68,10 @@ def test_per_group_rankings_limit_rows_before_the_shuffle(spark, data_root):
         assert "WindowGroupLimit" in plan and "Partial" in plan, plan
 
 
-def test_cosine_broadcasts_only_the_bounded_hot_feature_list(spark, data_root):
-    plan = _plan(vectors.cosine_pairs(spark, os.path.join(data_root, "odd")))
-    assert "TakeOrderedAndProject(limit=1024" in plan
+def test_cosine_splits_hot_features_without_a_cap_or_forced_broadcast(spark, data_root):
+    pairs = vectors.cosine_pairs(spark, os.path.join(data_root, "odd"))
+    assert "TakeOrderedAndProject" not in _plan(pairs)
+    assert "strategy=broadcast" not in pairs._jdf.queryExecution().toString()
 
 
 def test_hot_keys_are_combined_before_the_shuffle(spark, data_root):
