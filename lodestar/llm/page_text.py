@@ -1,29 +1,35 @@
 """The main text of web pages.
 
-Tags say most of it: the text of an ``article`` or ``main`` element, without menus, headers, footers,
-sidebars, notices, adverts, forms and comments in it. On pages without such an element, boilerplate is what
-pages of a host share: the token streams of its pages are concatenated, their suffixes are sorted bucket by
-bucket, and runs of tokens that another page of the host repeats are removed; unique runs stay.
+Boilerplate is what pages of a host share: the token streams of its pages are concatenated, their suffixes are
+sorted bucket by bucket, and runs of tokens that another page of the host holds too are removed; unique runs
+stay. Tags correct this where they say more: the text of an ``article`` or ``main`` element stays, as other pages
+may quote or copy it, and menus, headers, footers, sidebars, adverts, forms and comments go even if unique.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
+from functools import reduce
 from html.parser import HTMLParser
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.repeats import DEALT, by_document, deal_out, mark_repeats, marked
-from lodestar.llm.storage import written
+from lodestar.llm.repeats import DEALT, by_document, deal_out, few_at_once, mark_repeats, marked
+from lodestar.llm.storage import release_shuffles, written
 from lodestar.llm.url_filter import url_host
 
 RUN = 8  # tokens that another page must repeat
-BUCKETS = 256
+LEAST_BUCKETS = 256
+BUCKET_BYTES = 16 << 20  # text whose runs make one bucket, on average
+TURNS = 4  # shares of the buckets that are sorted one after another, which divides the disk that sorting needs
+LETTERS = np.random.default_rng(8).integers(1, 1 << 63, 256, np.uint64)
+BASE = 0x9E3779B97F4A7C15
+OPEN, KEPT, LEFT_OUT = range(3)  # what tags say of a token: nothing, that it is main text, or that it is not
 MAIN = {"article", "main"}
 ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "textarea", "iframe", "svg", "figure"}
 HIDDEN = {"script", "style", "noscript", "template", "head", "title", "object", "math"}
@@ -41,36 +47,37 @@ NOT_TEXT = re.compile(
 
 
 class Blocks(HTMLParser):
-    """The text blocks of a page in order, each with whether it lies in a main element."""
+    """The visible text blocks of a page in order, each with what tags say of it."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # tag, left out, in a main element
-        self.blocks: list[tuple[str, bool]] = []
-        self.text: list[str] = []
+        self.open: list[tuple[str, bool, bool, bool]] = []  # tag, hidden, left out, in a main element
+        self.blocks: list[tuple[str, int]] = []
+        self.text: dict[bool, list[str]] = {}  # of the current block, by whether it is left out
         self.feed(html)
         self.close()
         self._end_block()
 
-    def _state(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
+    def _state(self) -> tuple[bool, bool, bool]:
+        return self.open[-1][1:] if self.open else (False, False, False)
 
     def _end_block(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text:
-            self.blocks.append((text, self._state()[1]))
-        self.text = []
+        main = self._state()[2]
+        for out, parts in self.text.items():
+            if text := " ".join("".join(parts).split()):
+                self.blocks.append((text, LEFT_OUT if out else KEPT if main else OPEN))
+        self.text = {}
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in INLINE:
             self._end_block()
         if tag in VOID:
             return
-        out, main = self._state()
+        hidden, out, main = self._state()
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         # The header of an article holds its title; any other is the site's.
-        aside = tag in ASIDE or tag in HIDDEN or tag == "header" and not main or tag not in ("html", "body") and NOT_TEXT.search(names)
-        self.open.append((tag, out or bool(aside), main or tag in MAIN))
+        aside = tag in ASIDE or tag == "header" and not main or tag not in ("html", "body") and NOT_TEXT.search(names)
+        self.open.append((tag, hidden or tag in HIDDEN, out or bool(aside), main or tag in MAIN))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -81,34 +88,47 @@ class Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self._state()[0]:
-            self.text.append(data)
+        hidden, out, _ = self._state()
+        if not hidden:
+            self.text.setdefault(out, []).append(data)
 
 
-def token_runs(host: str, blocks: list[str]) -> np.ndarray:
-    """Fingerprints of every run of RUN tokens in a page's stream, which differ between hosts."""
-    tokens = np.array([xxhash.xxh64_intdigest(t) for block in blocks for t in block.split()], np.uint64)
-    runs = np.full(max(0, len(tokens) - RUN + 1), xxhash.xxh64_intdigest(host), np.uint64)
-    for i in range(RUN):
-        runs = (runs ^ tokens[i : i + len(runs)]) * np.uint64(0x9E3779B97F4A7C15)
-        runs ^= runs >> np.uint64(32)
-    return runs
+def token_runs(host: str, text: bytes) -> np.ndarray:
+    """Fingerprints of every run of RUN tokens in a page's stream, which differ between hosts.
 
-
-def unique_text(blocks: list[str], shared: np.ndarray) -> str:
-    """The tokens outside the shared runs."""
-    tokens = [t for block in blocks for t in block.split()]
-    covered = np.zeros(len(tokens) + 1, int)
+    Tokens have one space between them. A run's fingerprint is the sum of its letters' numbers times powers of
+    BASE, taken from running sums over the whole text.
+    """
+    letters = np.frombuffer(text, np.uint8)
+    spaces = np.flatnonzero(letters == 32)
+    starts, ends = np.r_[0, spaces + 1], np.r_[spaces, len(letters)]
+    if not host or not len(letters) or len(starts) < RUN:
+        return np.zeros(0, np.uint64)
+    starts, ends = starts[: len(starts) - RUN + 1], ends[RUN - 1 :]
+    powers = lambda base: np.cumprod(np.r_[np.uint64(1), np.full(len(letters), base, np.uint64)])
+    sums = np.r_[np.uint64(0), np.cumsum(LETTERS[letters] * powers(BASE)[:-1])]
+    runs = (sums[ends] - sums[starts]) * powers(pow(BASE, -1, 1 << 64))[starts]
+    for _ in range(2):
+        runs = (runs ^ runs >> np.uint64(32) ^ np.uint64(zlib.crc32(host.encode()))) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return runs ^ runs >> np.uint64(32)
+
+
+def unique_text(text: str, tags: bytes, shared: np.ndarray) -> str:
+    """The tokens that tags keep, and of those on which they say nothing, the ones outside the shared runs."""
+    tokens, said = text.split(" "), np.frombuffer(tags, np.uint8)
+    covered = np.zeros(len(said) + RUN, int)
     np.add.at(covered, shared, 1)
     np.add.at(covered, shared + RUN, -1)
-    return " ".join(t for t, n in zip(tokens, np.cumsum(covered)) if not n)
+    stays = (said == KEPT) | (said == OPEN) & (np.cumsum(covered)[: len(said)] == 0)
+    return " ".join(t for t, own in zip(tokens, stays) if own)
 
 
 def main_text(pages: DataFrame, id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """Replace ``html`` by ``text``, the page's main text, empty if it has none.
 
-    Character references are decoded, white space in a block becomes one space, and blocks are joined by one
-    space. A NULL page counts as empty. Pages with equal ``id``, url and content count as one page.
+    Character references are decoded, white space becomes one space, and blocks are joined by one space. A NULL
+    page counts as empty. Pages with equal ``id``, url and content count as one page. Pages whose url names no
+    host share nothing with others.
     """
     others = [c for c in pages.columns if c not in (html, "text")]
     rows = pages.select(
@@ -117,34 +137,42 @@ def main_text(pages: DataFrame, id: str = "page_id", url: str = "url", html: str
 
     def parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            texts, loose = [], []
+            texts, tags = [], []
             for content in frame.pop("html"):
                 blocks = Blocks(content or "").blocks
-                own = [text for text, main in blocks if main]
-                texts.append(" ".join(own))
-                loose.append([] if own else [text for text, _ in blocks])
-            yield frame.assign(text=texts, loose=loose)
+                texts.append(" ".join(text for text, _ in blocks).encode(errors="replace"))
+                tags.append(b"".join(bytes([said]) * (text.count(" ") + 1) for text, said in blocks))
+            yield frame.assign(bytes=texts, tags=tags)
 
     kind = rows.schema["row"].dataType.simpleString()
-    parsed = written(rows.mapInPandas(parse, f"row {kind}, host string, key bigint, text string, loose array<string>"), "page-blocks")
+    parsed = written(rows.mapInPandas(parse, f"row {kind}, host string, key bigint, bytes binary, tags binary"), "page-streams")
+    buckets = LEAST_BUCKETS + (parsed.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0) // BUCKET_BYTES
+    marks = []
+    for turn in range(TURNS):
+
+        def runs(frames: Iterator[pd.DataFrame], turn: int = turn) -> Iterator[pd.DataFrame]:
+            for f in few_at_once(frames):
+                yield deal_out([token_runs(h, b) for h, b in zip(f["host"], f["bytes"])], f["key"], f["key"], buckets, "<u8", turn, TURNS)
 
-    def runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            if len(f):
-                yield deal_out([token_runs(h, b) for h, b in zip(f["host"], f["loose"])], f["key"], f["key"], BUCKETS, "<u8")
+        dealt = parsed.select("host", "bytes", "key").mapInPandas(runs, DEALT)
+        marks.append(written(mark_repeats(dealt, "<u8", earlier=False), "shared-runs"))
+        release_shuffles(pages.sparkSession)
+    shared = by_document(reduce(DataFrame.unionAll, marks))
 
     def rest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             texts = []
-            for host, blocks, marks in zip(frame["host"], frame["loose"], frame["marks"]):
-                hashes, shared = token_runs(host, blocks), np.zeros(0, np.int64)
+            for host, content, tags, marks in zip(frame["host"], frame["bytes"], frame["tags"], frame["marks"]):
+                places = np.zeros(0, np.int64)
                 if marks is not None:
-                    shared = np.flatnonzero(marked(hashes, BUCKETS, marks))
-                texts.append(unique_text(blocks, shared))
+                    places = np.flatnonzero(marked(token_runs(host, content), buckets, marks))
+                texts.append(unique_text(content.decode(), tags, places))
             yield frame[["row"]].assign(text=texts)
 
-    open_pages = parsed.where(F.size("loose") > 0).drop("text")
-    shared = by_document(mark_repeats(open_pages.select("host", "loose", "key").mapInPandas(runs, DEALT), "<u8", earlier=False))
-    cleaned = open_pages.join(shared, "key", "left").select("row", "host", "loose", "marks")
-    done = parsed.where(F.size("loose") == 0).select("row", "text").unionAll(cleaned.mapInPandas(rest, f"row {kind}, text string"))
+    # Shared runs change nothing where tags speak of every token, so only the other pages are shuffled.
+    undecided = F.contains("tags", F.lit(bytes([OPEN])))
+    columns = ["row", "host", "bytes", "tags"]
+    decided = parsed.where(~undecided).select(*columns, F.lit(None).cast(shared.schema["marks"].dataType).alias("marks"))
+    joined = parsed.where(undecided).join(shared, "key", "left").select(*columns, "marks")
+    done = decided.unionAll(joined).mapInPandas(rest, f"row {kind}, text string")
     return done.select(*(F.col("row")[c].alias(c) for c in others), "text")

@@ -149,7 +149,7 @@ def within(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.r_[0, np.cumsum(lengths)[:-1]].astype(np.int64), lengths) + np.arange(lengths.sum())
 
 
-def _few_at_once(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def few_at_once(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Frames whose texts make up about TEXT_AT_ONCE bytes."""
     for frame in frames:
         if len(frame):
@@ -179,7 +179,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id: str = "doc_id", text:
     buckets = LEAST_BUCKETS + total // BUCKET_BYTES
 
     def samples(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in _few_at_once(frames):
+        for f in few_at_once(frames):
             hashes = [string_hashes(t, sample_places(len(t), sample), sample) for t in f["bytes"]]
             yield deal_out(hashes, f["key"], f["same"], buckets, "<u4")
 
@@ -219,7 +219,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id: str = "doc_id", text:
     for turn in range(TURNS):
 
         def strings(frames: Iterator[pd.DataFrame], turn: int = turn) -> Iterator[pd.DataFrame]:
-            for f in _few_at_once(frames):
+            for f in few_at_once(frames):
                 hashes = [string_hashes(t, within(*ranges(f, i)), length) for i, t in enumerate(f["bytes"])]
                 yield deal_out(hashes, f["key"], f["id"], buckets, "<u8", turn, TURNS)
 

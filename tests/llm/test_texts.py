@@ -104,6 +104,17 @@ def test_pages_lose_all_but_the_article(spark):
     assert got == {1: "A & b One two three", 2: "", 3: "own", 4: "other"}
 
 
+def _page_texts(spark, rows):
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    return {r.page_id: r.text for r in page_text.main_text(pages).collect()}
+
+
+def test_shared_runs_go_on_pages_with_an_article_too(spark):
+    page = "<div>all pages of this site hold this one long line</div><div>{0} leads.</div><article>Text {0}</article>"
+    rows = [(i, f"http://h/{i}", page.format(i)) for i in range(3)]
+    assert _page_texts(spark, rows) == {i: f"{i} leads. Text {i}" for i in range(3)}
+
+
 def test_licences_are_named(spark):
     rows = [(i, f"Some plain words about thing number {i} here.\nAnother line {i}.") for i in range(200)]
     rows += [(900, "Intro\nReleased under the MIT License."), (901, None), (902, "")]
