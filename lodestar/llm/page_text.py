@@ -31,17 +31,18 @@ LETTERS = np.random.default_rng(8).integers(1, 1 << 63, 256, np.uint64)
 BASE = 0x9E3779B97F4A7C15
 OPEN, KEPT, LEFT_OUT = range(3)  # what tags say of a token: nothing, that it is main text, or that it is not
 MAIN = {"article", "main"}
-ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "textarea", "iframe", "svg", "figure"}
-HIDDEN = {"script", "style", "noscript", "template", "head", "title", "object", "math"}
+ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "textarea", "iframe", "svg"}
+WRAPPERS = {"form", "dialog", "header"}  # these may hold the whole page, its main text included
+HIDDEN = {"script", "style", "noscript", "template", "head", "title", "object"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {
     *("a", "abbr", "b", "bdi", "bdo", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark"),
     *("q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img"),
 }
-# Parts of class and id names that mark what is not the article.
+# Whole class, id and role names that mark what is not the article.
 NOT_TEXT = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|cookies?|consent|notice|comments?|disqus|sidebar|menu|navbar|breadcrumbs?"
-    r"|share|social|promo|sponsor\w*|related|newsletter|subscribe|popup|modal|footer|masthead)(?:$|[\s_-])",
+    r"ads?|advert\w*|banner|cookies?|consent|notice|comments?|disqus|sidebar|menu|navbar|breadcrumbs?"
+    r"|share|social|promo|sponsor\w*|related|newsletter|subscribe|popup|modal|footer|masthead",
     re.I,
 )
 
@@ -51,21 +52,25 @@ class Blocks(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool, bool]] = []  # tag, hidden, left out, in a main element
-        self.blocks: list[tuple[str, int]] = []
-        self.text: dict[bool, list[str]] = {}  # of the current block, by whether it is left out
+        self.open: list[tuple[str, bool, frozenset[int], bool]] = []  # tag, hidden, asides around it, in a main element
+        self.found: list[tuple[str, frozenset[int], bool]] = []
+        self.text: dict[frozenset[int], list[str]] = {}  # of the current block, by the asides around it
+        self.asides = 0
+        self.weak: set[int] = set()  # asides that are none if they hold a main element
+        self.around_main: set[int] = set()
         self.feed(html)
         self.close()
         self._end_block()
+        self.blocks = [(text, LEFT_OUT if asides - self.around_main else KEPT if main else OPEN) for text, asides, main in self.found]
 
-    def _state(self) -> tuple[bool, bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False, False)
+    def _state(self) -> tuple[bool, frozenset[int], bool]:
+        return self.open[-1][1:] if self.open else (False, frozenset(), False)
 
     def _end_block(self) -> None:
         main = self._state()[2]
-        for out, parts in self.text.items():
+        for asides, parts in self.text.items():
             if text := " ".join("".join(parts).split()):
-                self.blocks.append((text, LEFT_OUT if out else KEPT if main else OPEN))
+                self.found.append((text, asides, main))
         self.text = {}
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -73,11 +78,18 @@ class Blocks(HTMLParser):
             self._end_block()
         if tag in VOID:
             return
-        hidden, out, main = self._state()
-        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        hidden, asides, main = self._state()
+        if tag in MAIN:
+            self.around_main |= asides & self.weak
+        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).split()
+        named = tag not in MAIN and tag not in ("html", "body") and any(map(NOT_TEXT.fullmatch, names))
         # The header of an article holds its title; any other is the site's.
-        aside = tag in ASIDE or tag == "header" and not main or tag not in ("html", "body") and NOT_TEXT.search(names)
-        self.open.append((tag, hidden or tag in HIDDEN, out or bool(aside), main or tag in MAIN))
+        if named or tag in ASIDE or tag == "header" and not main:
+            self.asides += 1
+            asides |= {self.asides}
+            if tag not in ASIDE or tag in WRAPPERS:
+                self.weak.add(self.asides)
+        self.open.append((tag, hidden or tag in HIDDEN, asides, main or tag in MAIN))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -88,9 +100,9 @@ class Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        hidden, out, _ = self._state()
+        hidden, asides, _ = self._state()
         if not hidden:
-            self.text.setdefault(out, []).append(data)
+            self.text.setdefault(asides, []).append(data)
 
 
 def token_runs(host: str, text: bytes) -> np.ndarray:

@@ -115,6 +115,18 @@ def test_shared_runs_go_on_pages_with_an_article_too(spark):
     assert _page_texts(spark, rows) == {i: f"{i} leads. Text {i}" for i in range(3)}
 
 
+def test_names_never_hide_the_article(spark):
+    pages = [
+        "<article class='post comments-open'>a</article>",
+        "<div class='sidebar'><article>a</article></div>",
+        "<form><main class='related'>a</main></form>",
+        "<article>a<p class='related-work'>b</p><figure>c<figcaption>d</figcaption></figure><math><mi>x</mi></math></article>",
+        "<article>a<p class='related'>b</p></article>",
+    ]
+    got = _page_texts(spark, [(i, f"http://h{i}/", page) for i, page in enumerate(pages)])
+    assert got == {0: "a", 1: "a", 2: "a", 3: "a b c d x", 4: "a"}
+
+
 def test_licences_are_named(spark):
     rows = [(i, f"Some plain words about thing number {i} here.\nAnother line {i}.") for i in range(200)]
     rows += [(900, "Intro\nReleased under the MIT License."), (901, None), (902, "")]
