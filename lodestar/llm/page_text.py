@@ -16,6 +16,7 @@ from html.parser import HTMLParser
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -140,7 +141,7 @@ def main_text(pages: DataFrame, id: str = "page_id", url: str = "url", html: str
 
     Character references are decoded, white space becomes one space, and blocks are joined by one space. A NULL
     page counts as empty. Pages with equal ``id``, url and content count as one page. Pages whose url names no
-    host share nothing with others.
+    host share nothing with others. Copies of a page under other ids or urls count as one page in the search.
     """
     others = [c for c in pages.columns if c not in (html, "text")]
     rows = pages.select(
@@ -149,24 +150,27 @@ def main_text(pages: DataFrame, id: str = "page_id", url: str = "url", html: str
 
     def parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            texts, tags = [], []
+            texts, tags, same = [], [], []
             for content in frame.pop("html"):
                 blocks = Blocks(content or "").blocks
                 texts.append(" ".join(text for text, _ in blocks).encode(errors="replace"))
                 tags.append(b"".join(bytes([said]) * (text.count(" ") + 1) for text, said in blocks))
-            yield frame.assign(bytes=texts, tags=tags)
+                # Adverts and menus may change between two copies of a page.
+                own = " ".join(text for text, said in blocks if said != LEFT_OUT)
+                same.append(xxhash.xxh64_intdigest(own.encode(errors="replace")) >> 1)
+            yield frame.assign(bytes=texts, tags=tags, same=same)
 
     kind = rows.schema["row"].dataType.simpleString()
-    parsed = written(rows.mapInPandas(parse, f"row {kind}, host string, key bigint, bytes binary, tags binary"), "page-streams")
+    parsed = written(rows.mapInPandas(parse, f"row {kind}, host string, key bigint, bytes binary, tags binary, same bigint"), "page-streams")
     buckets = LEAST_BUCKETS + (parsed.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0) // BUCKET_BYTES
     marks = []
     for turn in range(TURNS):
 
         def runs(frames: Iterator[pd.DataFrame], turn: int = turn) -> Iterator[pd.DataFrame]:
             for f in few_at_once(frames):
-                yield deal_out([token_runs(h, b) for h, b in zip(f["host"], f["bytes"])], f["key"], f["key"], buckets, "<u8", turn, TURNS)
+                yield deal_out([token_runs(h, b) for h, b in zip(f["host"], f["bytes"])], f["key"], f["same"], buckets, "<u8", turn, TURNS)
 
-        dealt = parsed.select("host", "bytes", "key").mapInPandas(runs, DEALT)
+        dealt = parsed.select("host", "bytes", "key", "same").mapInPandas(runs, DEALT)
         marks.append(written(mark_repeats(dealt, "<u8", earlier=False), "shared-runs"))
         release_shuffles(pages.sparkSession)
     shared = by_document(reduce(DataFrame.unionAll, marks))

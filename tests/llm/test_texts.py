@@ -127,6 +127,12 @@ def test_names_never_hide_the_article(spark):
     assert got == {0: "a", 1: "a", 2: "a", 3: "a b c d x", 4: "a"}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    text = "this page is stored under two addresses of one host"
+    rows = [(1, "http://h/1", f"<p>{text}</p>"), (2, "http://h/2", f"<p>{text}</p><nav>x</nav>"), (3, None, text), (4, None, f"{text} too")]
+    assert _page_texts(spark, rows) == {1: text, 2: text, 3: text, 4: f"{text} too"}
+
+
 def test_licences_are_named(spark):
     rows = [(i, f"Some plain words about thing number {i} here.\nAnother line {i}.") for i in range(200)]
     rows += [(900, "Intro\nReleased under the MIT License."), (901, None), (902, "")]
