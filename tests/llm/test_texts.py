@@ -140,6 +140,22 @@ def test_licences_are_named(spark):
     assert [(r.doc_id, r.position, r.family) for r in found] == [(900, 1, "mit")]
 
 
+def test_full_notices_on_one_line_are_named(spark):
+    mit = (
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files '
+        '(the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, '
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
+        "subject to the following conditions:"
+    )
+    mpl = (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with "
+        "this file, You can obtain one at https://mozilla.org/MPL/2.0/."
+    )
+    rows = [(i, f"Some plain words about thing number {i} here.\nAnother line {i}.") for i in range(200)] + [(900, mit), (901, mpl)]
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.family) for r in found) == [(900, "mit"), (901, "mpl")]
+
+
 def test_toxic_texts_are_found_and_neighbours_are_exact(spark):
     rng = np.random.default_rng(1)
     words = [f"{a}{b}ing" for a in "bcdfghjk" for b in "aeiou"]
