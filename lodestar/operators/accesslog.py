@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestar.functions.dates import month_number
+from lodestar.functions.dates import log_time_seconds, month_number
 from lodestar.operators.rows import keep_non_null
 
 from lodestar.functions.accesslog import access_log_field, access_log_matched, access_log_pieces, bytes_or_null
@@ -119,6 +119,24 @@ def with_log_epoch(df: DataFrame, text_col: str, out_col: str = "epoch") -> Data
     return step.withColumn(out_col, seconds - F.col("_offset")).drop("_tp", "_local", "_offset")
 
 
+def timed_requests(lines: DataFrame, col: str = "value") -> DataFrame:
+    """``(ip, at, request, bytes)`` of every line that parses and was logged at a real time.
+
+    ``at`` is the logged instant in seconds since the epoch; bytes that are not all digits count as 0.
+    """
+    parsed = keep_non_null(_with_pieces(lines, col), ["_pieces"])
+    p = F.col("_pieces")
+    fields = parsed.select(
+        access_log_field("value", p, "ip").alias("ip"),
+        access_log_field("value", p, "time").alias("_time"),
+        access_log_field("value", p, "request").alias("request"),
+        F.coalesce(bytes_or_null(access_log_field("value", p, "bytes_text")), F.lit(0).cast("bigint")).alias("bytes"),
+    )
+    # As a generator's output, the time is computed once, whatever filters on it follow.
+    real_time = F.explode(F.array_compact(F.array(log_time_seconds(F.col("_time")))))
+    return fields.select("ip", real_time.alias("at"), "request", "bytes")
+
+
 def hourly_traffic(lines: DataFrame, col: str = "value") -> DataFrame:
     """``(hour, n, bytes)``: requests and bytes per hour of the logged instant.
 

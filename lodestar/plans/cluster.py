@@ -62,6 +62,16 @@ def distinct_series_count(spark: SparkSession, tables: str) -> DataFrame:
     return ts.series_count(monitor_series(spark, tables), distinct_values=True)
 
 
+def monitor_write_spikes(spark: SparkSession, tables: str) -> DataFrame:
+    """Days on which a monitor's peak write rate far exceeds its preceding week."""
+    return ts.write_spikes(ts.write_rates(document_scan(spark, tables)))
+
+
+def storage_outlook(spark: SparkSession, tables: str) -> DataFrame:
+    """How fast each monitor's used space grows, and the days until it is full."""
+    return ts.space_outlook(ts.space_readings(document_scan(spark, tables)))
+
+
 def run_cluster_job(spark: SparkSession, index_location: str, index_format: str = "json",
                     options: dict | None = None, start: dt.date = INDEX_START, end: dt.date = INDEX_END):
     """The series job: read status documents from the index, keep messages with

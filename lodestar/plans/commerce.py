@@ -100,6 +100,16 @@ def store_month_funnel(spark: SparkSession, tables: str) -> DataFrame:
     return ops.store_month_funnel(view_scan(spark, tables), _orders(spark, tables))
 
 
+def order_last_view(spark: SparkSession, tables: str) -> DataFrame:
+    """Every order with the buyer's last earlier view at the same store and the time between them."""
+    return ops.credited_views(_orders(spark, tables), view_scan(spark, tables))
+
+
+def forecast_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """Store accuracy of the forecast for every three-month training window of 2015."""
+    return ops.forecast_backtest(_orders(spark, tables))
+
+
 def june_view_dates(spark: SparkSession, tables: str) -> DataFrame:
     """The thirty smallest view dates of June 2015, numbered."""
     return ops.range_preview(view_scan(spark, tables), "dates", *JUNE_2015, n=30)
@@ -125,3 +135,11 @@ def run_order_job(
     result = ops.users_without_forecast(ops.monthly_profiles(shop.order_scan(order_lines)))
     result.write.mode("errorifexists").parquet(output)
     return spark.read.parquet(output)
+
+
+def run_last_view_job(spark: SparkSession, views_location: str, orders_location: str, output: str) -> DataFrame:
+    """Credit the orders of one folder of export files to the views of another, written to ``output`` as Parquet."""
+    orders = shop.order_scan(shop.read_lines_with_file(spark, orders_location))
+    views = shop.view_scan(shop.read_lines_with_file(spark, views_location))
+    ops.credited_views(orders, views).write.mode("errorifexists").parquet(output)
+    return spark.read.parquet(output)

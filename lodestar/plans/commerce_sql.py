@@ -136,7 +136,42 @@ FROM (SELECT dates FROM ({VIEW_SCAN}) v WHERE dates >= '2015-06-01' AND dates <=
       ORDER BY dates LIMIT 30) t
 """
 
+ORDER_LAST_VIEW = f"""
+WITH o AS (SELECT row_number() OVER () AS row, *,
+                  CASE WHEN regexp_full_match(datestime, '[0-9]{{14}}') THEN try_strptime(datestime, '%Y%m%d%H%M%S') END AS at
+           FROM ({ORDER_SCAN}) s),
+v AS (SELECT userid, CAST(storeid AS BIGINT) AS storeid, catid_1, catid_2, try_strptime(dates || ' ' || time, '%Y-%m-%d %H:%M:%S') AS at
+      FROM ({VIEW_SCAN}) s WHERE regexp_full_match(storeid, '[0-9]+')
+        AND regexp_full_match(dates || ' ' || time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}'))
+SELECT o.storeid, o.orderno, o.datestime, o.amt, o.userid, v.catid_1 AS view_catid_1, v.catid_2 AS view_catid_2,
+       date_diff('second', v.at, o.at) AS wait_seconds
+FROM o LEFT JOIN v ON v.userid = o.userid AND v.storeid = o.storeid AND v.at <= o.at
+QUALIFY row_number() OVER (PARTITION BY o.row ORDER BY v.at DESC NULLS LAST, v.catid_1 DESC, v.catid_2 DESC) = 1
+"""
+
+# Bounds of the months of 2015 and of January 2016; June to August end early.
+_MONTHS = """
+SELECT strftime(m, '%Y-%m') AS month, strftime(m, '%Y%m') || '01000000' AS low,
+       strftime(m, '%Y%m') || CASE strftime(m, '%Y-%m') WHEN '2015-06' THEN '30000000' WHEN '2015-07' THEN '31000000'
+         WHEN '2015-08' THEN '31000000' WHEN '2015-09' THEN '31000000' ELSE '31235959' END AS high, i
+FROM (SELECT DATE '2015-01-01' + to_months(CAST(i AS INTEGER)) AS m, i FROM range(13) r(i)) t
+"""
+
+FORECAST_BACKTEST = f"""
+WITH months AS ({_MONTHS}),
+s AS (SELECT o.userid, m.i, o.storeid AS store FROM ({ORDER_SCAN}) o JOIN months m ON o.datestime BETWEEN m.low AND m.high
+      QUALIFY row_number() OVER (PARTITION BY o.userid, m.i ORDER BY o.datestime DESC, o.orderno DESC, o.storeid DESC) = 1),
+f AS (SELECT a.i, a.userid, CASE WHEN a.store = b.store THEN a.store ELSE c.store END AS store
+      FROM s a JOIN s b ON b.userid = a.userid AND b.i = a.i + 1 JOIN s c ON c.userid = a.userid AND c.i = a.i + 2)
+SELECT m.month AS first_month, CAST(count(t.userid) AS BIGINT) AS hits, CAST(count(f.userid) AS BIGINT) AS forecasts,
+       CASE WHEN count(f.userid) > 0 THEN count(t.userid) / count(f.userid) END AS accuracy
+FROM months m LEFT JOIN f ON f.i = m.i LEFT JOIN s t ON t.userid = f.userid AND t.i = f.i + 3 AND t.store = f.store
+WHERE m.i < 10 GROUP BY m.month
+"""
+
 REFERENCE_SQL = {
+    "order_last_view": ORDER_LAST_VIEW,
+    "forecast_backtest": FORECAST_BACKTEST,
     "order_scan": ORDER_SCAN,
     "order_rejects": ORDER_REJECTS,
     "view_scan": VIEW_SCAN,

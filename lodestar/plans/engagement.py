@@ -6,8 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.functions.dates import java_date_to_iso_utc
+from lodestar.functions.dates import java_date_local, java_date_to_iso_utc, utc_day
 from lodestar.operators import engagement as ops
+from lodestar.operators.influence import influence
+from lodestar.operators.retention import cohort_retention
+from lodestar.operators.rows import keep_non_null, keep_where
 from lodestar.session import new_work_dir
 from lodestar.sources import documents, jdbc
 from lodestar.sources.tables import read_table, table_path
@@ -66,6 +69,27 @@ def posted_iso(spark: SparkSession, tables: str) -> DataFrame:
     return docs.select("id", java_date_to_iso_utc("posted", POSTED_ZONE).alias("posted_utc"))
 
 
+def member_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """Of the members who joined in each month, how many sent requests in each later month (UTC months)."""
+    joined = F.trunc(utc_day(F.unix_seconds("joined_at")), "month")
+    members = read_table(spark, tables, "members").select("member_id", joined.alias("cohort"))
+    posted = F.convert_timezone(F.lit(POSTED_ZONE), F.lit("UTC"), java_date_local("posted"))
+    activity = keep_non_null(_docs(spark, tables).select("member_id", F.trunc(posted, "month").alias("month")), ["month"])
+    return cohort_retention(members, activity)
+
+
+# The name after the leftmost '/follow/' of a URL, empty where there is none.
+FOLLOWED_NAME = r"(?s)^.*?/follow/([^/?#]*)"
+
+
+def member_influence(spark: SparkSession, tables: str) -> DataFrame:
+    """The app's names ranked by how much they are followed by names that are much followed themselves."""
+    follows = _docs(spark, tables).select("member_id", F.regexp_extract("url", FOLLOWED_NAME, 1).alias("followed"))
+    follows = keep_where(follows, F.col("followed") != "").distinct()
+    named = read_table(spark, tables, "members").where("nickname <> ''").select("member_id", F.col("nickname").alias("follower"))
+    return influence(follows.join(named, "member_id").select("follower", "followed"))
+
+
 def docs_export_json(spark: SparkSession, tables: str) -> DataFrame:
     """Export every request document as a JSON line and read the export back."""
     out = new_work_dir(spark, "docs-export")

@@ -90,7 +90,20 @@ DOCS_REINDEX = "SELECT url, member_id, posted FROM engagement_docs"
 
 COLLECTION_COPY = "SELECT id, url, member_id, posted FROM engagement_docs"
 
+MEMBER_RETENTION = f"""
+WITH m AS (SELECT member_id, CAST(date_trunc('month', timezone('UTC', joined_at)) AS DATE) AS cohort FROM members),
+a AS (SELECT DISTINCT e.member_id, CAST(date_trunc('month', CAST(left(p.posted_utc, 10) AS DATE)) AS DATE) AS month
+      FROM engagement_docs e JOIN ({POSTED_ISO}) p ON p.id = e.id WHERE p.posted_utc IS NOT NULL),
+g AS (SELECT cohort, month, members FROM (SELECT cohort, CAST(count(*) AS BIGINT) AS members FROM m GROUP BY cohort) c,
+      (SELECT DISTINCT month FROM a) d WHERE month >= cohort)
+SELECT g.cohort, g.month, g.members, CAST(count(x.member_id) AS BIGINT) AS active, count(x.member_id) / g.members AS retention
+FROM g LEFT JOIN (SELECT m.cohort, a.month, a.member_id FROM m JOIN a ON a.member_id = m.member_id) x
+  ON x.cohort = g.cohort AND x.month = g.month
+GROUP BY g.cohort, g.month, g.members
+"""
+
 REFERENCE_SQL = {
+    "member_retention": MEMBER_RETENTION,
     "request_urls": REQUEST_URLS,
     "like_captures": LIKE_CAPTURES,
     "top_liked": TOP_LIKED,

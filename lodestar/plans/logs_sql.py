@@ -50,6 +50,32 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, ip) AS INTEGER) AS rank, ip, n,
   FROM ({ACCESS_LOG_FIELDS}) f WHERE matched GROUP BY ip ORDER BY n DESC, ip LIMIT 10) t
 """
 
+_TIMED = f"""
+SELECT ip, request, coalesce(bytes, 0) AS bytes, epoch(try_strptime(time, '%d/%b/%Y:%H:%M:%S %z'))::BIGINT AS t
+FROM ({ACCESS_LOG_FIELDS}) f WHERE matched AND try_strptime(time, '%d/%b/%Y:%H:%M:%S %z') IS NOT NULL
+"""
+
+# Each request with the number of its client's visit.
+_IN_VISITS = f"""
+SELECT *, sum(CASE WHEN before IS NULL OR t - before > 1800 THEN 1 ELSE 0 END) OVER (PARTITION BY ip ORDER BY t, request) AS visit
+FROM (SELECT *, lag(t) OVER (PARTITION BY ip ORDER BY t, request) AS before FROM ({_TIMED}) r) g
+"""
+
+ACCESS_LOG_SESSIONS = f"""
+SELECT ip, CAST(make_timestamp(min(t) * 1000000) AS TIMESTAMP) AS started_at,
+       CAST(make_timestamp(max(t) * 1000000) AS TIMESTAMP) AS ended_at,
+       CAST(count(*) AS BIGINT) AS requests, CAST(sum(bytes) AS BIGINT) AS bytes
+FROM ({_IN_VISITS}) v GROUP BY ip, visit
+"""
+
+PAGE_FLOW = f"""
+WITH p AS (SELECT ip, visit, t, request, string_split(CASE WHEN contains(request, ' ') THEN string_split(request, ' ')[2]
+                  ELSE request END, '?')[1] AS page FROM ({_IN_VISITS}) v),
+s AS (SELECT page, lead(page) OVER (PARTITION BY ip, visit ORDER BY t, request) AS next_page FROM p)
+SELECT page, next_page, CAST(count(*) AS BIGINT) AS n, count(*) / sum(count(*)) OVER (PARTITION BY page) AS share
+FROM s GROUP BY page, next_page
+"""
+
 REPLICATED_LINES = """
 SELECT value, CAST(c AS INTEGER) AS copy FROM access_lines, range(1, 9) AS r(c)
 """
@@ -61,6 +87,8 @@ REFERENCE_SQL = {
     "access_log_report": ACCESS_LOG_REPORT,
     "access_log_hourly": ACCESS_LOG_HOURLY,
     "access_log_top_clients": ACCESS_LOG_TOP_CLIENTS,
+    "access_log_sessions": ACCESS_LOG_SESSIONS,
+    "page_flow": PAGE_FLOW,
     "replicated_lines": REPLICATED_LINES,
     "text_copy": TEXT_COPY,
 }

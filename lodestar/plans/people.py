@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.operators.history import value_periods
 from lodestar.session import new_work_dir
 from lodestar.sources import keyed
 from lodestar.sources.tables import read_table
 
 # The name looked up by the keyed scan.
-LOOKUP_NAME = "Şule Dari"
+LOOKUP_NAME = "Anna"
 
 
 def people_upsert(spark: SparkSession, tables: str) -> DataFrame:
@@ -26,6 +27,12 @@ def people_by_name(spark: SparkSession, tables: str, name: str = LOOKUP_NAME) ->
     return keyed.keyed_scan(people, F.col("name") == F.lit(name), ["id"])
 
 
+def people_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every name that each person had, with the period in which it was valid."""
+    people, changes = read_table(spark, tables, "people"), read_table(spark, tables, "people_changes")
+    return value_periods(people, changes, "id", "name", "changed_at", "change_seq")
+
+
 def people_lines(people: DataFrame) -> DataFrame:
     """``(id, value)``: '{id: 1, name: Ann, birth_date: 1980-01-02T00:00:00Z}', NULLs as 'null'."""
     return keyed.row_lines(people.select("id", "name", "birth_date"), key="id")

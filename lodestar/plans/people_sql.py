@@ -10,7 +10,7 @@ UNION ALL
 SELECT w.id, w.name, CAST(NULL AS TIMESTAMP) AS birth_date FROM w WHERE w.id NOT IN (SELECT id FROM people)
 """
 
-PEOPLE_BY_NAME = "SELECT id FROM people WHERE name = 'Şule Dari'"
+PEOPLE_BY_NAME = "SELECT id FROM people WHERE name = 'Anna'"
 
 PEOPLE_EXPORT_TEXT = """
 SELECT id, '{id: ' || CAST(id AS VARCHAR) || ', name: ' || coalesce(name, 'null') || ', birth_date: '
@@ -18,7 +18,17 @@ SELECT id, '{id: ' || CAST(id AS VARCHAR) || ', name: ' || coalesce(name, 'null'
 FROM people
 """
 
+PEOPLE_HISTORY = """
+WITH c AS (SELECT id, name, timezone('UTC', changed_at) AS since FROM people_changes
+           QUALIFY row_number() OVER (PARTITION BY id, changed_at ORDER BY change_seq DESC) = 1),
+a AS (SELECT id, name, CAST(NULL AS TIMESTAMP) AS since FROM people UNION ALL SELECT * FROM c),
+s AS (SELECT * FROM a WINDOW w AS (PARTITION BY id ORDER BY since NULLS FIRST)
+      QUALIFY row_number() OVER w = 1 OR name IS DISTINCT FROM lag(name) OVER w)
+SELECT id, name, since AS valid_from, lead(since) OVER (PARTITION BY id ORDER BY since NULLS FIRST) AS valid_to FROM s
+"""
+
 REFERENCE_SQL = {
+    "people_history": PEOPLE_HISTORY,
     "people_upsert": PEOPLE_UPSERT,
     "people_by_name": PEOPLE_BY_NAME,
     "people_export_text": PEOPLE_EXPORT_TEXT,

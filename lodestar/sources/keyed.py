@@ -46,14 +46,15 @@ def keyed_read(spark: SparkSession, location: str, keys: list[str], fmt: str = "
     ``schema`` (the table's columns without the write stamp), a table that has
     not been written yet reads as empty.
     """
-    rows = _load(spark, location, fmt, f"{schema}, {WRITE_STAMP} BIGINT" if schema else None)
+    rows = load_or_empty(spark, location, fmt, f"{schema}, {WRITE_STAMP} BIGINT" if schema else None)
     values = [c for c in rows.columns if c not in keys and c != WRITE_STAMP and c not in (then_by or [])]
     ranked = [WRITE_STAMP, *(then_by or []), *values]
     newest = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_row"))
     return newest.select(*[F.col(c if c in keys else f"_row.{c}").alias(c) for c in rows.columns if c != WRITE_STAMP])
 
 
-def _load(spark: SparkSession, location: str, fmt: str, schema: str | None) -> DataFrame:
+def load_or_empty(spark: SparkSession, location: str, fmt: str, schema: str | None) -> DataFrame:
+    """The table at ``location``; with a ``schema``, an empty one where nothing has been written yet."""
     if schema is None:
         return spark.read.format(fmt).load(location)
     try:

@@ -59,7 +59,7 @@ def pair_lines(pairs: DataFrame, key: str, value: str) -> DataFrame:
 
 def pair_text_write(pairs: DataFrame, key: str, value: str, location: str) -> None:
     """Write pairs as tuple text lines to a folder (such as an ``s3a://`` location)."""
-    pair_lines(pairs, key, value).write.mode("errorifexists").text(location)
+    pair_lines(pairs, key, value).write.mode("errorifexists").text(location, lineSep=LINE_END)
 
 
 def replicate(df: DataFrame, copies: int, copy_col: str = "copy") -> DataFrame:

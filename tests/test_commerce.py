@@ -4,6 +4,7 @@ from lodestar.operators import commerce as ops
 from lodestar.plans import commerce as plans
 from lodestar.sources import shop
 
+ORDERS = "storeid bigint, orderno string, datestime string, amt bigint, userid string"
 ORDER_HEADER = "storeid,catid_1,catid_2,orderno,datestime,amt,userid"
 
 
@@ -128,3 +129,24 @@ def test_order_job_writes_result_and_quarantine(spark, scratch):
     bad = spark.read.parquet(os.path.join(scratch, "bad")).collect()
     assert [(r.value, r.reason) for r in bad] == [("1,2,3", "short")]
     assert bad[0].file.endswith("part-1.csv")
+
+
+def test_means_of_huge_amounts_do_not_overflow(spark):
+    huge = 9_000_000_000_000_000_000
+    orders = spark.createDataFrame([(1, "n", f"2015{m}05000000", huge, "u") for m in ("06", "07", "08")], ORDERS)
+    assert ops.purchase_forecast(ops.monthly_profiles(orders)).first().avg_amt == huge
+
+
+def test_backtest_windows(spark):
+    days = ["20150105000000", "20150205000000", "20150331235959", "20150405000000"]
+    orders = spark.createDataFrame([(store, "n", day, 1, "u") for store, day in zip([1, 2, 3, 3], days)], ORDERS)
+    rows = ops.forecast_backtest(orders).collect()
+    assert [r.first_month for r in rows] == [f"2015-{m:02}" for m in range(1, 11)]
+    assert tuple(rows[0])[1:] == (1, 1, 1.0) and tuple(rows[1])[1:] == (0, 1, 0.0) and tuple(rows[9])[1:] == (0, 0, None)
+    assert ops.forecast_backtest(orders.limit(0)).count() == 10
+
+
+def test_backtest_of_the_summer_equals_the_forecast_accuracy(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    summer = plans.forecast_backtest(spark, tables).where("first_month = '2015-06'").first()
+    assert tuple(summer)[1:] == tuple(plans.forecast_accuracy(spark, tables).first())

@@ -1,5 +1,8 @@
 import datetime as dt
+import os
 
+from lodestar.operators.history import value_periods
+from lodestar.plans import people
 from lodestar.plans.people import people_lines
 from lodestar.sources import keyed
 
@@ -49,3 +52,27 @@ def test_read_keyed_table_and_scan(spark, scratch):
     spark.createDataFrame([(1, "Ann", None), (2, "Bo", None)], PEOPLE).write.parquet(path)
     table = keyed.read_keyed_table(spark, path)
     assert [r.id for r in keyed.keyed_scan(table, table.name == "Bo", ["id"]).collect()] == [2]
+
+
+def test_name_history_and_its_laws(spark):
+    day = [dt.datetime(2016, 6, d) for d in range(1, 7)]
+    table = spark.createDataFrame([(1, "Ann"), (2, None), (3, "Cy")], "id bigint, name string")
+    changes = spark.createDataFrame([
+        (1, 1, "Ann", day[0]), (2, 1, "Bea", day[1]), (4, 1, "Ann", day[2]), (3, 1, "lost", day[2]), (5, 2, None, day[0]),
+        (6, 9, "New", day[3]), (7, 9, None, day[4]), (8, 9, None, day[5])], "change_seq bigint, id bigint, name string, changed_at timestamp")
+    got = sorted((tuple(r) for r in value_periods(table, changes, "id", "name", "changed_at", "change_seq").collect()), key=repr)
+    assert got == sorted([(1, "Ann", None, day[1]), (1, "Bea", day[1], day[2]), (1, "Ann", day[2], None), (2, None, None, None),
+                          (3, "Cy", None, None), (9, "New", day[3], day[4]), (9, None, day[4], None)], key=repr)
+
+
+def test_open_periods_hold_the_names_after_all_changes(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+    now = {(r.id, r.name) for r in people.people_history(spark, tables).where("valid_to IS NULL").collect()}
+    assert now == {(r.id, r.name) for r in people.people_upsert(spark, tables).collect()}
+
+
+def test_lookup_by_name(spark, scratch):
+    rows = [(1, "Anna"), (2, "anna"), (3, "Anna "), (4, None), (5, "Bo")]
+    spark.createDataFrame(rows, "id bigint, name string").write.parquet(os.path.join(scratch, "people.parquet"))
+    assert [r.id for r in people.people_by_name(spark, scratch).collect()] == [1]
+    assert [r.id for r in people.people_by_name(spark, scratch, "Bo").collect()] == [5]

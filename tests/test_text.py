@@ -66,3 +66,12 @@ def test_row_ids_and_filters_on_empty_input(spark):
     assert [r.k for r in keep_non_null(df, ["v"]).collect()] == [2]
     assert keep_where(df, F.lit(False)).count() == 0
     assert keep_where(df, F.col("v") == "x").columns == ["k", "v"]
+
+
+def test_pairs_are_one_line_each_whatever_their_text(spark, scratch):
+    import os
+
+    from lodestar.plans import pipetext
+
+    spark.createDataFrame([(1, "a\rb|c")], "line_no bigint, value string").write.parquet(os.path.join(scratch, "pipe_lines.parquet"))
+    assert sorted(r.value for r in pipetext.pair_text_write(spark, scratch).collect()) == ["(a\rb,1)", "(c,1)"]
