@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import bpe, embedding_dedup, licences, mixing, neighbours, page_text, repeats, simhash, toxicity, url_filter
+from lodestar.llm import (
+    bpe,
+    embedding_dedup,
+    filter_audit,
+    languages,
+    licences,
+    mixing,
+    neighbours,
+    page_text,
+    phrases,
+    repeats,
+    simhash,
+    toxicity,
+    url_filter,
+)
 from lodestar.sources.tables import read_table
 
 # Hosts and path starts whose pages are taken or left out.
@@ -107,3 +121,30 @@ def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:
     """The ten nearest other embeddings of every hundredth one."""
     vectors = read_table(spark, tables, "embeddings").select("vec_id", "embedding")
     return neighbours.nearest_neighbours(vectors, "vec_id % 100 = 0").select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+
+
+def filter_overlaps(spark: SparkSession, tables: str) -> DataFrame:
+    """What five text filters remove from each language, in every order in which they could run."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang")
+    labels = read_table(spark, tables, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    failures = filter_audit.text_failures(docs).join(labels, "doc_id", "left")
+    return filter_audit.audit(failures, "ABCDE", part="lang")
+
+
+def kept_from_learning(id: Column) -> Column:
+    """Whether a document is kept from learning languages: one in five, by a checksum of its id."""
+    return F.coalesce(F.crc32(id.cast("string")) % 5 == 0, F.lit(False))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, learnt from the documents that are not held out."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang")
+    names, table = languages.learn_languages(docs.where(~kept_from_learning(F.col("doc_id"))))
+    found = languages.identify_languages(docs, names, table)
+    return found.select("doc_id", kept_from_learning(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "languages")
+
+
+def language_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 most telling phrases of two or three words in each language."""
+    return phrases.collocations(read_table(spark, tables, "documents").select("lang", "text"))
