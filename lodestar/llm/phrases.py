@@ -4,7 +4,7 @@ The corpus is dealt into a few shards. A phrase that occurs ``least`` times in a
 ``least / SHARDS`` times in one of them, so each shard is mined completely at that lowered support, and what is
 frequent in any shard is a candidate. A second pass counts the candidates over the whole corpus, as text, exactly.
 
-Mining compares 64-bit fingerprints: a clash can only add a candidate, never lose one. The candidates go to the
+Mining compares fingerprints: a clash can only add a candidate, never lose one. The candidates go to the
 tasks of the second pass as a bit field of fixed size. In a huge corpus it fills up and lets more phrases pass,
 which costs time but changes no count.
 """
@@ -14,6 +14,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -26,7 +28,7 @@ from lodestar.llm.storage import written
 SHARDS = 4
 FIELD_BITS = 27  # the bit field of candidates takes 16 MB
 TEXT_AT_ONCE = 1 << 20
-PRINTS_AT_ONCE = 4 << 20
+PRINTS_AT_ONCE = 2 << 20
 PHRASES_AT_ONCE = 200_000
 BUCKET_BYTES = 16 << 20  # text whose phrases make one bucket, on average
 
@@ -60,13 +62,15 @@ class PhraseFinder:
 
         A part goes on for a few words after that, so that a phrase lies whole in the part where it begins.
         """
-        text = SPACES.sub(b" ", "\n".join(t or "" for t in texts).encode("utf-8", "replace").lower())
-        at = 0
-        while at < len(text):
-            gap = GAP.search(text, at + TEXT_AT_ONCE)
-            end = gap.start() if gap else len(text)
-            yield text[at : self.ahead.match(text, end).end()], end - at
-            at = end
+        sizes = np.cumsum([len(t or "") for t in texts]) // TEXT_AT_ONCE
+        for _, run in groupby(zip(sizes, texts), key=itemgetter(0)):
+            text = SPACES.sub(b" ", "\n".join(t or "" for _, t in run).encode().lower())
+            at = 0
+            while at < len(text):
+                gap = GAP.search(text, at + TEXT_AT_ONCE)
+                end = gap.start() if gap else len(text)
+                yield text[at : self.ahead.match(text, end).end()], end - at
+                at = end
 
     def words_before(self, text: bytes, end: int) -> int:
         """The number of words that begin before ``end``."""
@@ -118,14 +122,14 @@ def candidate_field(docs: DataFrame, least: int, most_words: int) -> np.ndarray:
 
     def fingerprints(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         finder, shard = PhraseFinder(most_words), TaskContext.get().partitionId() % SHARDS
-        borders = (np.arange(1, buckets) * (2**64 / buckets)).astype(np.uint64)
+        borders = np.arange(1, buckets, dtype=np.uint64) << np.uint64(32)
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
         def dealt() -> pd.DataFrame:
             prints, counts = summed(*(np.concatenate(x) for x in zip(*held)))
             held.clear()
             cuts = np.searchsorted(prints, borders)
-            rows = zip(np.split(prints, cuts), np.split(counts.astype("<u4"), cuts))
+            rows = zip(np.split(prints.astype("<u4"), cuts), np.split(counts.astype("<u4"), cuts))
             rows = [(shard, i, p.tobytes(), c.tobytes()) for i, (p, c) in enumerate(rows) if len(p)]
             return pd.DataFrame(rows, columns=["shard", "bucket", "prints", "counts"])
 
@@ -133,6 +137,9 @@ def candidate_field(docs: DataFrame, least: int, most_words: int) -> np.ndarray:
             for _, seed, texts in by_group(frame):
                 for text, end in finder.parts(texts):
                     prints = finder.phrases(text, end, seed)[2]
+                    # The bucket comes from the lower half of a fingerprint, which keeps the upper half in it.
+                    bucket = (prints & np.uint64(0xFFFFFFFF)) * np.uint64(buckets) >> np.uint64(32)
+                    prints = bucket << np.uint64(32) | prints >> np.uint64(32)
                     held.append(summed(prints, np.ones(len(prints), np.int64)))
                     if sum(len(p) for p, _ in held) > PRINTS_AT_ONCE:
                         yield dealt()
@@ -140,9 +147,9 @@ def candidate_field(docs: DataFrame, least: int, most_words: int) -> np.ndarray:
             yield dealt()
 
     def mine(frame: pd.DataFrame) -> pd.DataFrame:
-        prints, counts = (np.frombuffer(b"".join(frame[c]), t) for c, t in (("prints", "<u8"), ("counts", "<u4")))
+        prints, counts = (np.frombuffer(b"".join(frame[c]), t) for c, t in (("prints", "<u4"), ("counts", "<u4")))
         prints, counts = summed(prints, counts.astype(np.int64))
-        bits = np.unique(prints[counts * SHARDS >= least] >> np.uint64(64 - FIELD_BITS))
+        bits = np.unique(prints[counts * SHARDS >= least] >> np.uint32(32 - FIELD_BITS)).astype(np.uint64)
         words, starts = np.unique(bits >> np.uint64(6), return_index=True)
         ones = np.uint64(1) << (bits & np.uint64(63))
         field = np.bitwise_or.reduceat(ones, starts) if len(bits) else ones
