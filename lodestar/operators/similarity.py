@@ -3,8 +3,7 @@
 Vectors are rows ``(id, features MAP<STRING, DOUBLE>)``; a NULL map has no
 entries. Norms are row-local expressions over the map, so they need no shuffle
 and travel with every exploded entry. Cosine of all pairs sharing a feature is
-an equi-join of entries on the feature followed by a sum of products per pair,
-combined map-side.
+an equi-join of entries on the feature followed by a sum of products per pair.
 
 A feature held by a large share of the vectors (a hot feature) would put all of
 its pairs in one join task. Every feature whose frequency exceeds ``block_rows`` is
@@ -20,23 +19,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _largest(features: Column) -> Column:
-    """The largest absolute weight of a map; 1 where there is none to scale by."""
-    largest = F.array_max(F.transform(F.map_values(features), lambda w: F.abs(w)))
-    return F.when(largest > 0, largest).otherwise(F.lit(1.0))
+def _measured(features: Column, result) -> Column:
+    """``result(scale, norm)`` of a map: a power of two near its largest weight, and the norm of the map divided by it.
+
+    Squares of scaled weights cannot overflow, and a power of two leaves every other digit as it is. As arguments of
+    a lambda, both numbers are computed once for each vector. An empty or NULL map has the norm 0.
+    """
+    weights = F.map_values(features)
+    largest = F.array_max(F.transform(weights, lambda w: F.abs(w)))
+    scale = F.when(largest > 0, F.pow(F.lit(2.0), F.floor(F.log2(largest)))).otherwise(F.lit(1.0))
+
+    def with_norm(scale: Column) -> Column:
+        squares = F.aggregate(weights, F.lit(0.0), lambda total, w: total + (w / scale) * (w / scale))
+        return result(scale, F.sqrt(F.coalesce(squares, F.lit(0.0))))
+
+    return F.transform(F.array(scale), with_norm)[0]
 
 
 def _scaled_norm(features: Column) -> Column:
-    """Norm of the map divided by its largest weight, whose squares cannot overflow."""
-    scale = _largest(features)
-    squares = F.aggregate(F.map_values(features), F.lit(0.0), lambda acc, w: acc + (w / scale) * (w / scale))
-    return F.sqrt(F.coalesce(squares, F.lit(0.0)))
+    return _measured(features, lambda scale, norm: norm)
 
 
 def norm_of(features: Column | str) -> Column:
     """Euclidean norm of a sparse vector map; 0 for an empty or NULL map."""
     features = F.col(features) if isinstance(features, str) else features
-    return _largest(features) * _scaled_norm(features)
+    return _measured(features, lambda scale, norm: scale * norm)
 
 
 def vector_norms(vectors: DataFrame, id_col: str = "vec_id", features_col: str = "features") -> DataFrame:
@@ -45,13 +52,12 @@ def vector_norms(vectors: DataFrame, id_col: str = "vec_id", features_col: str =
 
 
 def vector_entries(vectors: DataFrame, id_col: str = "vec_id", features_col: str = "features") -> DataFrame:
-    """``(id, feature, weight, norm)`` per map entry, the vector scaled by its largest weight."""
-    features = F.col(features_col)
-    entries = vectors.select(
-        F.col(id_col).alias("id"), _scaled_norm(features).alias("norm"), _largest(features).alias("_scale"),
-        F.explode(features).alias("feature", "_weight"),
-    )
-    return entries.select("id", "feature", (F.col("_weight") / F.col("_scale")).alias("weight"), "norm")
+    """``(id, feature, weight, norm)`` per map entry, the vector scaled to weights near 1."""
+    both = _measured(F.col(features_col), lambda scale, norm: F.struct(scale.alias("scale"), norm.alias("norm")))
+    # Measured before the map is taken apart, so once for each vector.
+    measured = vectors.select(F.col(id_col).alias("id"), both.alias("_m"), F.col(features_col).alias("_features"))
+    entries = measured.select("id", "_m", F.explode("_features").alias("feature", "_weight"))
+    return entries.select("id", "feature", (F.col("_weight") / F.col("_m.scale")).alias("weight"), F.col("_m.norm").alias("norm"))
 
 
 def _hot_blocks(entries: DataFrame, block_rows: int) -> DataFrame:
@@ -62,7 +68,7 @@ def _hot_blocks(entries: DataFrame, block_rows: int) -> DataFrame:
 
 
 def _pair_products(entries: DataFrame, block_rows: int) -> DataFrame:
-    """``(left_id, right_id, product, left_norm, right_norm)`` for each shared feature, left_id < right_id."""
+    """``(left_id, right_id, feature, product, left_norm, right_norm)`` for each shared feature, left_id < right_id."""
     blocked = entries.join(_hot_blocks(entries, block_rows), "feature", "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
     blocked = blocked.withColumn("_block", F.pmod(F.xxhash64("id"), F.col("_blocks")).cast("int"))
     others = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
@@ -75,7 +81,7 @@ def _pair_products(entries: DataFrame, block_rows: int) -> DataFrame:
         F.col("id").alias("right_id"), F.col("weight").alias("_rw"), F.col("norm").alias("right_norm"),
     )
     pairs = left.join(right, ["feature", "_lb", "_rb"]).where(F.col("left_id") < F.col("right_id"))
-    return pairs.select("left_id", "right_id", (F.col("_lw") * F.col("_rw")).alias("_product"), "left_norm",
+    return pairs.select("left_id", "right_id", "feature", (F.col("_lw") * F.col("_rw")).alias("_product"), "left_norm",
                         "right_norm")
 
 
@@ -84,14 +90,14 @@ def cosine_pairs(vectors: DataFrame, id_col: str = "vec_id", features_col: str =
     """``(left_id, right_id, cosine)`` for every pair of vectors sharing a feature key.
 
     The cosine is the dot product over shared keys divided by both full norms,
-    NULL when a norm is 0, clamped to [-1, 1] against rounding. Sums are added in
-    shuffle order, so the last bits can vary between runs; ``digits`` rounds the
-    result to make it reproducible.
+    NULL when a norm is 0, clamped to [-1, 1] against rounding. Products are added in
+    the order of their features, so every run gives the same digits; ``digits`` rounds them.
     """
     entries = vector_entries(vectors, id_col, features_col)
     products = _pair_products(entries, block_rows)
+    shared = F.array_sort(F.collect_list(F.struct("feature", "_product")))
     sums = products.groupBy("left_id", "right_id").agg(
-        F.sum("_product").alias("_dot"), F.max("left_norm").alias("_ln"), F.max("right_norm").alias("_rn")
+        F.aggregate(shared, F.lit(0.0), lambda total, x: total + x["_product"]).alias("_dot"), F.max("left_norm").alias("_ln"), F.max("right_norm").alias("_rn")
     )
     denom = F.col("_ln") * F.col("_rn")
     cosine = F.when(denom != 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_dot") / denom)))

@@ -8,8 +8,7 @@ from lodestar.operators import similarity as sim
 from lodestar.operators import terms
 from lodestar.sources.tables import read_table
 
-# Reported similarities are rounded to this many decimals so that
-# results do not depend on the order in which partial sums were added.
+# Decimals of the reported similarity of each pair.
 DIGITS = 10
 
 
@@ -25,7 +24,7 @@ def cosine_pairs(spark: SparkSession, tables: str) -> DataFrame:
 
 def vector_top_similar(spark: SparkSession, tables: str) -> DataFrame:
     """Per vector, its ten most similar others."""
-    return sim.top_similar(cosine_pairs(spark, tables), k=10)
+    return sim.top_similar(sim.cosine_pairs(read_table(spark, tables, "sparse_vectors")), k=10)
 
 
 def term_flag_counts(spark: SparkSession, tables: str) -> DataFrame:
