@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lodestar.operators import commerce as ops
+from lodestar.operators import learned_forecast as learned
 from lodestar.sources import shop
 from lodestar.sources.tables import read_table
 
@@ -110,6 +111,11 @@ def forecast_backtest(spark: SparkSession, tables: str) -> DataFrame:
     return ops.forecast_backtest(_orders(spark, tables))
 
 
+def learned_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """The September store and order count of every summer buyer, by models learnt from the summer's orders."""
+    return learned.learned_forecast(_orders(spark, tables))
+
+
 def june_view_dates(spark: SparkSession, tables: str) -> DataFrame:
     """The thirty smallest view dates of June 2015, numbered."""
     return ops.range_preview(view_scan(spark, tables), "dates", *JUNE_2015, n=30)
@@ -143,3 +149,14 @@ def run_last_view_job(spark: SparkSession, views_location: str, orders_location:
     views = shop.view_scan(shop.read_lines_with_file(spark, views_location))
     ops.credited_views(orders, views).write.mode("errorifexists").parquet(output)
     return spark.read.parquet(output)
+
+
+def run_learned_forecast_job(spark: SparkSession, orders_location: str, output: str) -> tuple[DataFrame, DataFrame]:
+    """Forecast September from the order files at ``orders_location``.
+
+    Writes the forecast to ``output`` as Parquet; returns it and a report of how well it and repeating the past do.
+    """
+    orders = shop.order_scan(shop.read_lines_with_file(spark, orders_location))
+    learned.learned_forecast(orders).write.mode("errorifexists").parquet(output)
+    forecast = spark.read.parquet(output)
+    return forecast, learned.forecast_report(orders, forecast)
