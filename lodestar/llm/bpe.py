@@ -21,14 +21,14 @@ import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 # The split pattern of byte-level BPE vocabularies with 50,257 entries.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # White space beside a space: there, words do not simply start at the space.
 WIDE_GAP = regex.compile(r"\s | \s|^ | $")
 NEVER = 1 << 60
-KNOWN_PARTS = 250_000  # encodings a worker remembers before it starts afresh
+KNOWN_PARTS = 100_000  # encodings a worker remembers before it starts afresh
 CHUNK_CHARS = 1 << 20  # text split into words at a time
 
 
@@ -191,26 +191,34 @@ def _vocabulary(content, cache={}) -> Vocabulary:
     return cache[key]
 
 
-def encode_text(docs: DataFrame, vocabulary: str, text: str = "text", tokens: str = "tokens") -> DataFrame:
+def encode_text(docs: DataFrame, vocabulary: str, text: str = "text", tokens: str = "tokens", decoded: str | None = None) -> DataFrame:
     """Add column ``tokens``: the ids of ``text`` packed as little-endian unsigned 32-bit integers.
 
     ``vocabulary`` is the path of the tokenizer's JSON file on the driver; its content, a few
     megabytes at most, is broadcast. Special tokens in a text become their ids; none are added. A
     NULL text counts as empty and gives no ids; an existing column named ``tokens`` is replaced.
+    With ``decoded``, that column gets the text that the ids stand for; it may be ``text`` itself.
     """
     with open(vocabulary, encoding="utf-8") as file:
         content = docs.sparkSession.sparkContext.broadcast(file.read())
-    docs = docs.drop(tokens)
+    docs = docs.withColumn("__text", F.col(text)).drop(tokens, *([decoded] if decoded else []))
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        coder = _vocabulary(content)
         for frame in frames:
-            frame[tokens] = list(_vocabulary(content).encode(t or "" for t in frame["__text"]))
-            yield frame.drop(columns="__text")
-        _vocabulary(content).known.clear()  # the worker goes on to other tasks, which need the memory
+            # Ids take more room than text, so long texts leave in small frames.
+            part = np.cumsum(frame["__text"].str.len().fillna(0).to_numpy()) // CHUNK_CHARS
+            for start, end in zip(cuts := np.flatnonzero(np.r_[True, part[1:] != part[:-1]][: len(part)]), [*cuts[1:], len(part)]):
+                own = frame.iloc[start:end]
+                packed = list(coder.encode(t or "" for t in own["__text"]))
+                added = {tokens: packed} | ({decoded: list(map(coder.decode, packed))} if decoded else {})
+                yield own.drop(columns="__text").assign(**added)
+        coder.known.clear()  # the worker goes on to other tasks, which need the memory
+        coder.may_follow.clear()
 
     # Only the text itself crosses to Python besides the columns that are kept.
-    kept = StructType([*docs.schema.fields, StructField(tokens, BinaryType())])
-    return docs.withColumn("__text", F.col(text)).mapInPandas(encode, kept)
+    kept = [*docs.drop("__text").schema.fields, StructField(tokens, BinaryType())]
+    return docs.mapInPandas(encode, StructType([*kept, *([StructField(decoded, StringType())] if decoded else [])]))
 
 
 def decode_text(docs: DataFrame, vocabulary: str, tokens: str = "tokens") -> Column:

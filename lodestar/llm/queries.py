@@ -43,13 +43,11 @@ def vocabulary_path() -> str:
 def token_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    tokens = bpe.encode_text(docs, vocabulary_path()).drop("text")
-    decoded = tokens.withColumn("decoded", bpe.decode_text(tokens, vocabulary_path()))
-    return decoded.select(
+    return bpe.encode_text(docs, vocabulary_path(), decoded="text").select(
         "doc_id",
         (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

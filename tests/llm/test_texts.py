@@ -14,7 +14,7 @@ DOCS = "doc_id bigint, text string, source string"
 
 
 def test_bpe_equals_the_tokenizers_library(spark):
-    texts = ["", None, "Hello  world\n\n it's 42…", "a" * 300, " " * 50 + "x", "<|endoftext|>é漢字\t1.5", "x\0 y", "the the The"]
+    texts = ["", None, "Hello  world\n\n it's 42…", "a" * 300, " " * 50 + "x", "<|endoftext|>é漢字\t1.5", "x\0 y", "the the The", "long  text\n" * 200_000]
     reference = Tokenizer.from_file(vocabulary_path())
     docs = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "doc_id bigint, text string, tokens string")
     coded = bpe.encode_text(docs, vocabulary_path())
@@ -22,7 +22,9 @@ def test_bpe_equals_the_tokenizers_library(spark):
     for row in rows:
         assert np.frombuffer(row.tokens, "<u4").tolist() == reference.encode(row.text or "", add_special_tokens=False).ids
         assert row.back == (row.text or "")
-    assert bpe.encode_text(docs.limit(0), vocabulary_path()).count() == 0
+    both = {r.doc_id: r.text for r in bpe.encode_text(docs, vocabulary_path(), decoded="text").collect()}
+    assert both == {i: t or "" for i, t in enumerate(texts)}
+    assert bpe.encode_text(docs.limit(0), vocabulary_path(), decoded="text").count() == 0
 
 
 def _without_repeats(rows, length=50):
