@@ -41,9 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
-    tokens = bpe.encode_text(docs, vocabulary_path()).drop("text")
-    n_tokens = (F.octet_length("tokens") / 4).cast("bigint")
-    return tokens.withColumns({"n_tokens": n_tokens, "text": bpe.decode_text(tokens, vocabulary_path())})
+    tokens = bpe.encode_text(docs, vocabulary_path(), decoded="text")
+    return tokens.withColumn("n_tokens", (F.octet_length("tokens") / 4).cast("bigint"))
 
 
 STAGES = [
