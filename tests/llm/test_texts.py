@@ -142,6 +142,16 @@ def test_licences_are_named(spark):
     assert [(r.doc_id, r.position, r.family) for r in found] == [(900, 1, "mit")]
 
 
+def test_relatives_of_a_licence_and_odd_rows(spark):
+    notice = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License"
+    rows = [(i, f"Some plain words about thing number {i} here.\nAnother line {i}.") for i in range(200)]
+    rows += [(900, notice.format("")), (901, notice.format("Lesser ")), (902, notice.format("Affero ")), (900, notice.format(""))]
+    docs = spark.createDataFrame([(i, t, "kept apart") for i, t in rows], "doc_id bigint, text string, words string")
+    found = sorted((r.doc_id, r.family) for r in licences.scan_licences(docs).collect())
+    assert found == [(900, "gpl"), (900, "gpl"), (901, "lgpl"), (902, "agpl")]
+    assert licences.scan_licences(docs.limit(0)).count() == 0
+
+
 def test_full_notices_on_one_line_are_named(spark):
     mit = (
         'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files '
