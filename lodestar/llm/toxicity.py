@@ -1,11 +1,10 @@
 """Toxicity by the nearest labelled examples under TF-IDF cosine.
 
-Terms are whole words and the first letters of words, so that inflected forms count together. Those that
-labelled toxic texts hold significantly more often than others span the vectors. An inverted index over the
-labelled examples keeps, for each term and each block of examples, the highest weight: blocks are visited in
-order of the best cosine they could hold, and the search ends where no block can improve the result, so the
-neighbours are exact. Votes are weighted by cosine and smoothed towards the rate among examples that share
-no term with any other, which is also the score of texts without terms.
+All words of the labelled examples span the vectors. Words that toxic examples hold more often than chance
+explains weigh more, but no word is left out. An inverted index lists, for each word, the examples that hold it,
+in blocks with the highest weight of each. A search measures the blocks with the best possible cosines first and
+then every other block that could still hold one of the nearest, so the neighbours are exact. Votes are weighted
+by cosine and smoothed towards the share of toxic examples, which is also the score of texts without known words.
 """
 
 from __future__ import annotations
@@ -22,118 +21,121 @@ from pyspark.sql import functions as F
 from lodestar.llm.storage import written
 
 WORD = re.compile(r"\w+")
-STEMS = range(3, 8)  # lengths of word beginnings used as terms
-EXAMPLES = 10_000  # labelled examples at most; taken in the order of a hash of their id
-TERMS = 1_000  # terms at most
-EVIDENCE = 20.0  # least log-likelihood ratio of a term; about one in 100,000 unrelated terms passes
+EXAMPLES = 3_000  # labelled examples at most, taken in the order of a hash of their id; the time per text grows with them
+CHANCE = 10.0  # log-likelihood ratio that a word reaches by chance; what lies above it adds to the word's weight
 NEIGHBOURS = 15
 BLOCK = 64
+FIRST = 4  # blocks measured before the others are compared with what they gave
 THRESHOLD = 0.3
-TEXTS_AT_ONCE = 200
 
 
-def terms_of(word: str) -> list[str]:
-    """The word itself and its beginnings, which end in ``*``."""
-    return [word, *(f"{word[:n]}*" for n in STEMS if n <= len(word))]
+def words_in(text: str | None) -> Counter[str]:
+    """Each word of a text in lower case, with its count."""
+    return Counter(WORD.findall((text or "").lower()))
+
+
+def runs_between(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers from each start up to its end, one run after another."""
+    lengths = ends - starts
+    return np.arange(lengths.sum()) + np.repeat(starts - lengths.cumsum() + lengths, lengths)
 
 
 class ExampleIndex:
-    """Labelled examples as sparse TF-IDF vectors of length one, in blocks with the highest weight of each term."""
-
-    def __init__(self, counts: Sequence[dict[int, int]], toxic: Sequence[int], ids: Sequence[int], idf: np.ndarray):
-        self.idf = idf
-        vectors = np.stack([self.vector(c) for c in counts]) if len(counts) else np.zeros((0, len(idf)), "f4")
-        toxic, ids = np.asarray(toxic, float), np.asarray(ids)
-        bare = ~vectors.any(1)
-        # The prior: examples without terms, and one more that is toxic as often as all are.
-        self.prior = (toxic[bare].sum() + toxic.mean()) / (bare.sum() + 1) if len(toxic) else 0.0
-        vectors, toxic, ids = vectors[~bare], toxic[~bare], ids[~bare]
+    """Labelled examples as sparse TF-IDF vectors of length one, listed by term and block.
+
+    ``counts`` has the words of each example, ``number`` the place of each word in ``weights``.
+    """
+
+    def __init__(self, counts: Sequence[dict[str, int]], toxic: Sequence[int], ids: Sequence[int], number: dict[str, int], weights: np.ndarray):
+        self.number, self.weights = number, weights
+        toxic = np.asarray(toxic, float)
+        self.prior = float(toxic.mean()) if len(toxic) else 0.0
+        vectors = [self.vector(own) for own in counts]
         # Examples with the same leading term lie together, which keeps the blocks' highest weights low.
-        order = np.lexsort((ids, vectors.argmax(1))) if len(ids) else np.arange(0)
-        self.vectors, self.toxic, self.ids = vectors[order], toxic[order], ids[order]
-        self.starts = np.arange(0, len(ids), BLOCK)
-        self.highest = np.maximum.reduceat(self.vectors, self.starts, axis=0) if len(ids) else vectors
-
-    def vector(self, counts: dict[int, int]) -> np.ndarray:
-        """The TF-IDF vector of term counts, of length one unless empty."""
-        vector = np.zeros(len(self.idf))
-        for term, count in counts.items():
-            vector[term] = (1 + np.log(count)) * self.idf[term]
-        return vector / (np.linalg.norm(vector) or 1)
-
-    def nearest(self, counts: dict[int, int], k: int) -> tuple[np.ndarray, np.ndarray]:
+        leading = [terms[values.argmax()] if len(terms) else -1 for terms, values in vectors]
+        order = np.lexsort((np.asarray(ids), leading)) if len(ids) else np.zeros(0, int)
+        self.toxic, self.ids = toxic[order], np.asarray(ids)[order]
+        sizes = [len(vectors[i][0]) for i in order]
+        terms, values = (np.concatenate([vectors[i][part] for i in order] or [np.zeros(0, kind)]) for part, kind in enumerate((int, float)))
+        example = np.repeat(np.arange(len(order)), sizes)
+        by_term = np.lexsort((example, terms))
+        terms, self.example, self.value = terms[by_term], example[by_term], values[by_term]
+        block = self.example // BLOCK
+        heads = np.flatnonzero(np.r_[True, (terms[1:] != terms[:-1]) | (block[1:] != block[:-1])][: len(terms)])
+        self.head = np.r_[heads, len(terms)]  # where the examples of each term and block start
+        self.block = block[heads]
+        self.highest = np.maximum.reduceat(self.value, heads) if len(heads) else self.value
+        self.start = np.searchsorted(terms[heads], np.arange(len(weights) + 1))  # where the blocks of each term start
+
+    def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+        """Known terms of a text and their weights, which make a vector of length one."""
+        terms = np.array([self.number.get(word, -1) for word in counts], int)
+        times = np.fromiter(counts.values(), float, len(counts))[terms >= 0]
+        terms = terms[terms >= 0]
+        values = (1 + np.log(times)) * self.weights[terms]
+        return terms, values / (np.linalg.norm(values) or 1)
+
+    def nearest(self, counts: dict[str, int], k: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the ``k`` nearest examples that share a term; ties go to the smaller position."""
-        query = self.vector(counts)
-        terms = np.flatnonzero(query)
-        weights = query[terms]
-        bounds = self.highest[:, terms] @ weights
-        places, cosines = np.zeros(0, int), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(cosines) >= k and bounds[block] < cosines[k - 1] - 1e-9:
-                break
-            start = self.starts[block]
-            own = self.vectors[start : start + BLOCK, terms] @ weights
-            places = np.concatenate([places, np.arange(start, start + len(own))])
-            cosines = np.concatenate([cosines, own])
-            best = np.lexsort((places, -cosines.round(9)))[:k]
-            places, cosines = places[best], cosines[best]
-        return places[cosines > 0], cosines[cosines > 0]
-
-    def score(self, counts: dict[int, int], k: int = NEIGHBOURS) -> tuple[float, list[int]]:
+        terms, values = self.vector(counts)
+        starts, ends = self.start[terms], self.start[terms + 1]
+        lists = runs_between(starts, ends)
+        weights, blocks = np.repeat(values, ends - starts), self.block[lists]
+        bounds = np.bincount(blocks, weights * self.highest[lists], -(-len(self.ids) // BLOCK))
+
+        def measure(chosen: np.ndarray) -> np.ndarray:
+            own = chosen[blocks]
+            begin, end = self.head[lists[own]], self.head[lists[own] + 1]
+            places = runs_between(begin, end)
+            return np.bincount(self.example[places], np.repeat(weights[own], end - begin) * self.value[places], len(self.ids))
+
+        first = np.zeros(len(bounds), bool)
+        first[np.argsort(-bounds, kind="stable")[:FIRST]] = True
+        cosines = measure(first)
+        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
+        cosines += measure(~first & (bounds > 0) & (bounds >= least - 1e-9))
+        places = np.flatnonzero((cosines >= least - 1e-9) & (cosines > 0))
+        places = places[np.lexsort((places, -cosines[places].round(9)))[:k]]
+        return places, cosines[places]
+
+    def score(self, counts: dict[str, int], k: int = NEIGHBOURS) -> tuple[float, list[int]]:
         """The smoothed share of toxic votes and the ids of the examples that voted."""
         if not counts or not len(self.ids):
-            return float(self.prior), []
+            return self.prior, []
         places, cosines = self.nearest(counts, k)
         votes = (cosines @ self.toxic[places] + self.prior) / (cosines.sum() + 1)
         return float(min(1.0, max(0.0, votes))), self.ids[places].tolist()
 
 
-def informative_terms(texts: DataFrame) -> list[str]:
-    """The terms that toxic examples hold significantly more often, from rows of ``text`` and ``toxic``."""
+def toxic_emphasis(counts: Sequence[dict[str, int]], toxic: Sequence[int], number: dict[str, int]) -> np.ndarray:
+    """A factor of at least 1 for each word, higher for those that toxic examples hold more often than by chance."""
+    terms = np.array([number[word] for own in counts for word in own], int)
+    bad = np.bincount(terms, np.repeat(np.asarray(toxic, float), np.array([len(own) for own in counts], int)), len(number))
+    held = np.bincount(terms, minlength=len(number))
+    share = min(max(np.mean(toxic), 1e-9), 1 - 1e-9) if len(toxic) else 0.5
+    part = lambda n, expected: n * np.log(np.maximum(n, 1) / expected)
+    ratio = 2 * (part(bad, held * share) + part(held - bad, held * (1 - share)))
+    return np.sqrt(1 + np.where(bad > held * share, np.maximum(ratio - CHANCE, 0), 0))
 
-    def each(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for at in range(0, len(frame), TEXTS_AT_ONCE):
-                held = {0: Counter(), 1: Counter()}
-                for text, toxic in zip(frame["text"][at : at + TEXTS_AT_ONCE], frame["toxic"][at : at + TEXTS_AT_ONCE]):
-                    words = set(WORD.findall((text or "").lower()))
-                    held[int(toxic > 0)].update({term for word in words for term in terms_of(word)} | {""})
-                for toxic, texts_with in held.items():
-                    if texts_with:
-                        yield pd.DataFrame({"term": texts_with.keys(), "toxic": toxic, "n": texts_with.values()})
-
-    held = texts.select("text", "toxic").mapInPandas(each, "term string, toxic bigint, n bigint")
-    bad, good = (F.sum(F.when(F.col("toxic") == kind, F.col("n")).otherwise(0)) for kind in (1, 0))
-    held = written(held.groupBy("term").agg(bad.alias("bad"), good.alias("good")), "term-counts")
-    total = held.where("term = ''").first()  # each text holds the empty term once
-    if total is None or not total.bad or not total.good:
-        return []
-    share = F.lit(total.bad / (total.bad + total.good))
-    held_by = F.col("bad") + F.col("good")
-    part = lambda n, expected: F.when(n > 0, n * F.ln(n / expected)).otherwise(0.0)
-    ratio = 2 * (part(F.col("bad"), held_by * share) + part(F.col("good"), held_by * (1 - share)))
-    chosen = held.where((ratio >= EVIDENCE) & (F.col("bad") > held_by * share)).orderBy(ratio.desc(), "term")
-    return [row.term for row in chosen.limit(TERMS).collect()]
-
-
-def count_terms(docs: DataFrame, terms: Sequence[str], id: str, text: str) -> DataFrame:
-    """``id`` and ``terms``, a map from the number of each term in the text to its count."""
-    number = {term: i for i, term in enumerate(terms)}
-    starts = {term.rstrip("*")[:3] for term in terms}
+
+def texts_with(docs: DataFrame, text: str, number: dict[str, int]) -> np.ndarray:
+    """In how many of all texts each known word occurs."""
+    known = docs.sparkSession.sparkContext.broadcast(number)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number = known.value
+        held = np.zeros(len(number), int)
         for frame in frames:
-            found = []
-            for content in frame.pop("__text"):
-                words = Counter(w for w in WORD.findall((content or "").lower()) if w[:3] in starts)
-                own: Counter[int] = Counter()
-                for word, times in words.items():
-                    own.update({number[term]: times for term in terms_of(word) if term in number})
-                found.append(dict(own))
-            yield frame.assign(terms=found)
+            for content in frame["text"]:
+                held[[number[word] for word in words_in(content) if word in number]] += 1
+        found = np.flatnonzero(held)
+        yield pd.DataFrame({"term": found, "n": held[found]})
 
-    kind = docs.schema[id].dataType.simpleString()
-    return docs.select(id, F.col(text).alias("__text")).mapInPandas(count, f"`{id}` {kind}, terms map<int,bigint>")
+    totals = docs.select(F.col(text).alias("text")).mapInPandas(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
+    totals = totals.toPandas()  # one row at most for each word of the examples
+    held = np.zeros(len(number), int)
+    held[totals["term"].to_numpy(int)] = totals["n"]
+    return held
 
 
 def score_texts(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -141,28 +143,31 @@ def score_texts(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: st
 
     ``labels`` has ``id`` and ``toxic`` (0 or 1) of the rows to learn from; a document labelled more than once
     counts as toxic if any label says so, and NULL labels are ignored. Up to EXAMPLES labelled documents are
-    used. NULL and empty texts get the prior. Without labels every score is 0.
+    used. NULL and empty texts get the share of toxic examples. Without labels every score is 0.
     """
     marks = labels.where(F.col("toxic").isNotNull()).groupBy(id).agg(F.max("toxic").cast("bigint").alias("toxic"))
     marks = docs.select(id).distinct().join(marks, id)
     marks = written(marks.orderBy(F.xxhash64(id), id).limit(EXAMPLES), "labelled")
-    terms = informative_terms(docs.select(id, F.col(text).alias("text")).join(marks, id))
-    counts = written(count_terms(docs, terms, id, text), "term-vectors")
-    totals = counts.select(F.explode("terms").alias("term", "n")).groupBy("term").count().collect()  # up to TERMS rows
-    idf = np.zeros(len(terms))
-    n_docs = counts.count()
-    for row in totals:
-        idf[row.term] = np.log(1 + n_docs / row["count"])
-    examples = counts.join(marks, id).dropDuplicates([id]).collect()  # up to EXAMPLES rows
-    index = ExampleIndex([r.terms for r in examples], [r.toxic for r in examples], [r[id] for r in examples], idf)
+    kind = docs.schema[id].dataType.simpleString()
+    texts = docs.select(id, F.col(text).alias("__text"))
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield frame.assign(words=[dict(words_in(content)) for content in frame.pop("__text")])
+
+    examples = texts.join(F.broadcast(marks), id).dropDuplicates([id]).select(id, "toxic", "__text")
+    examples = examples.mapInPandas(count, f"`{id}` {kind}, toxic bigint, words map<string,bigint>").collect()  # up to EXAMPLES rows
+    counts, toxic = [row["words"] for row in examples], [int(row["toxic"] > 0) for row in examples]
+    number = {word: place for place, word in enumerate(sorted(set().union(*counts)))}
+    idf = np.log(1 + docs.count() / np.maximum(texts_with(docs, text, number), 1))
+    index = ExampleIndex(counts, toxic, [row[id] for row in examples], number, idf * toxic_emphasis(counts, toxic, number))
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [shared.value.score(dict(own)) for own in frame.pop("terms")]
+            found = [shared.value.score(words_in(content)) for content in frame.pop("__text")]
             frame["score"], frame["evidence"] = [s for s, _ in found], [e for _, e in found]
             frame["predicted"] = (frame["score"] >= THRESHOLD).astype("int32")
             yield frame[[id, "score", "predicted", "evidence"]]
 
-    kind = docs.schema[id].dataType.simpleString()
-    return counts.mapInPandas(score, f"`{id}` {kind}, score double, predicted int, evidence array<{kind}>")
+    return texts.mapInPandas(score, f"`{id}` {kind}, score double, predicted int, evidence array<{kind}>")

@@ -1,6 +1,7 @@
 """Text operators against plain versions of their rules, on small made-up rows."""
 
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -177,10 +178,30 @@ def test_toxic_texts_are_found_and_neighbours_are_exact(spark):
     labels = docs.where("doc_id < 200").select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
     got = {r.doc_id: r.predicted for r in toxicity.score_texts(docs, labels).collect()}
     assert all(got[i] == (i % 4 == 0) for i in range(400)) and got[999] == 0
-    counts = [{int(t): int(rng.integers(1, 4)) for t in rng.choice(20, 3)} for _ in range(500)]
-    index = toxicity.ExampleIndex(counts, [0, 1] * 250, range(500), np.ones(20))
-    cosines = np.sort(index.vectors @ index.vector(counts[7]))[::-1][:15]
-    assert np.allclose(index.nearest(counts[7], 15)[1], cosines)
+    unlabelled = toxicity.score_texts(docs, labels.limit(0)).collect()
+    assert len(unlabelled) == 401 and all((r.score, r.predicted, r.evidence) == (0.0, 0, []) for r in unlabelled)
+    assert toxicity.score_texts(docs.limit(0), labels).count() == 0
+
+
+def test_nearest_examples_equal_all_cosines():
+    rng = np.random.default_rng(3)
+    # Frequent and rare words, texts without words and repeated texts.
+    words = [f"w{i}" for i in range(300)]
+    texts = [Counter(rng.choice(words, rng.integers(0, 40), p=np.arange(300, 0, -1) / 45150)) for _ in range(700)]
+    texts[20:30] = [texts[20]] * 10
+    number, weights = {word: i for i, word in enumerate(words)}, rng.uniform(0.1, 9, 300) ** 2
+    index = toxicity.ExampleIndex(texts, [0, 1] * 350, range(700), number, weights)
+
+    def plain(own):
+        vector = np.array([(1 + np.log(own[w])) * weights[number[w]] if own[w] else 0.0 for w in words])
+        return vector / (np.linalg.norm(vector) or 1)
+
+    vectors = np.stack([plain(own) for own in texts])
+    for query in [*texts[:60], Counter(["w1", "never-seen"]), Counter(["never-seen"])]:
+        places, cosines = index.nearest(query, 15)
+        every = vectors @ plain(query)
+        assert np.allclose(cosines, np.sort(every[every > 0])[::-1][:15])
+        assert np.allclose(every[index.ids[places]], cosines) and len(set(places)) == len(places)
 
 
 def test_vocabulary_comes_from_the_environment():
