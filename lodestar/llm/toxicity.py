@@ -2,8 +2,9 @@
 
 All words of the labelled examples span the vectors. Words that toxic examples hold more often than chance
 explains weigh more, but no word is left out. An inverted index lists, for each word, the examples that hold it,
-in blocks with the highest weight of each. A search measures the blocks with the best possible cosines first and
-then every other block that could still hold one of the nearest, so the neighbours are exact. Votes are weighted
+in blocks with the highest weight of each. What the few most frequent words add to a cosine comes from one matrix
+product for many texts. A search then reads the lists of the other words, but for the blocks whose best possible
+cosine cannot reach the nearest examples found so far, so the neighbours are exact. Votes are weighted
 by cosine and smoothed towards the share of toxic examples, which is also the score of texts without known words.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -25,8 +27,9 @@ EXAMPLES = 3_000  # labelled examples at most, taken in the order of a hash of t
 CHANCE = 10.0  # log-likelihood ratio that a word reaches by chance; what lies above it adds to the word's weight
 NEIGHBOURS = 15
 BLOCK = 64
-FIRST = 4  # blocks measured before the others are compared with what they gave
+FREQUENT = 1 / 32  # share of the examples above which a word's weights are kept as a row of a matrix
 THRESHOLD = 0.3
+TEXTS_AT_ONCE = 200
 
 
 def words_in(text: str | None) -> Counter[str]:
@@ -58,6 +61,13 @@ class ExampleIndex:
         sizes = [len(vectors[i][0]) for i in order]
         terms, values = (np.concatenate([vectors[i][part] for i in order] or [np.zeros(0, kind)]) for part, kind in enumerate((int, float)))
         example = np.repeat(np.arange(len(order)), sizes)
+        frequent = np.flatnonzero(np.bincount(terms, minlength=len(weights)) > FREQUENT * len(order))
+        self.row = np.full(len(weights), -1)
+        self.row[frequent] = np.arange(len(frequent))
+        rows = self.row[terms]
+        self.matrix = np.zeros((len(frequent), len(order)))
+        self.matrix[rows[rows >= 0], example[rows >= 0]] = values[rows >= 0]
+        terms, example, values = terms[rows < 0], example[rows < 0], values[rows < 0]
         by_term = np.lexsort((example, terms))
         terms, self.example, self.value = terms[by_term], example[by_term], values[by_term]
         block = self.example // BLOCK
@@ -69,42 +79,50 @@ class ExampleIndex:
 
     def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
         """Known terms of a text and their weights, which make a vector of length one."""
-        terms = np.array([self.number.get(word, -1) for word in counts], int)
+        terms = np.fromiter(map(self.number.get, counts, repeat(-1)), int, len(counts))
         times = np.fromiter(counts.values(), float, len(counts))[terms >= 0]
         terms = terms[terms >= 0]
         values = (1 + np.log(times)) * self.weights[terms]
         return terms, values / (np.linalg.norm(values) or 1)
 
-    def nearest(self, counts: dict[str, int], k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the ``k`` nearest examples that share a term; ties go to the smaller position."""
-        terms, values = self.vector(counts)
+    def nearest(self, texts: Sequence[dict[str, int]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each text, positions and cosines of the ``k`` nearest examples that share a term; ties go to the smaller position."""
+        vectors = [self.vector(own) for own in texts]
+        frequent = np.zeros((len(texts), len(self.matrix)))
+        for own, (terms, values) in zip(frequent, vectors):
+            rows = self.row[terms]
+            own[rows[rows >= 0]] = values[rows >= 0]
+        rare = [(terms[self.row[terms] < 0], values[self.row[terms] < 0]) for terms, values in vectors]
+        return [self._complete(part, *own, k) for part, own in zip(frequent @ self.matrix, rare)]
+
+    def _complete(self, cosines: np.ndarray, terms: np.ndarray, values: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Add the other terms to the ``cosines`` by frequent terms, where that can matter, and pick the nearest."""
         starts, ends = self.start[terms], self.start[terms + 1]
         lists = runs_between(starts, ends)
         weights, blocks = np.repeat(values, ends - starts), self.block[lists]
-        bounds = np.bincount(blocks, weights * self.highest[lists], -(-len(self.ids) // BLOCK))
+        bounds = np.maximum.reduceat(cosines, np.arange(0, len(cosines), BLOCK))
+        bounds = bounds + np.bincount(blocks, weights * self.highest[lists], len(bounds))
 
-        def measure(chosen: np.ndarray) -> np.ndarray:
-            own = chosen[blocks]
-            begin, end = self.head[lists[own]], self.head[lists[own] + 1]
-            places = runs_between(begin, end)
-            return np.bincount(self.example[places], np.repeat(weights[own], end - begin) * self.value[places], len(self.ids))
-
-        first = np.zeros(len(bounds), bool)
-        first[np.argsort(-bounds, kind="stable")[:FIRST]] = True
-        cosines = measure(first)
+        # The k-th cosine so far can only rise, so blocks that cannot reach it hold none of the nearest.
+        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
+        own = bounds[blocks] >= least - 1e-9
+        begin, end = self.head[lists[own]], self.head[lists[own] + 1]
+        held = runs_between(begin, end)
+        cosines = cosines + np.bincount(self.example[held], np.repeat(weights[own], end - begin) * self.value[held], len(cosines))
         least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
-        cosines += measure(~first & (bounds > 0) & (bounds >= least - 1e-9))
         places = np.flatnonzero((cosines >= least - 1e-9) & (cosines > 0))
         places = places[np.lexsort((places, -cosines[places].round(9)))[:k]]
         return places, cosines[places]
 
-    def score(self, counts: dict[str, int], k: int = NEIGHBOURS) -> tuple[float, list[int]]:
-        """The smoothed share of toxic votes and the ids of the examples that voted."""
-        if not counts or not len(self.ids):
-            return self.prior, []
-        places, cosines = self.nearest(counts, k)
-        votes = (cosines @ self.toxic[places] + self.prior) / (cosines.sum() + 1)
-        return float(min(1.0, max(0.0, votes))), self.ids[places].tolist()
+    def score(self, texts: Sequence[dict[str, int]], k: int = NEIGHBOURS) -> list[tuple[float, list[int]]]:
+        """For each text, the smoothed share of toxic votes and the ids of the examples that voted."""
+        if not len(self.ids):
+            return [(self.prior, [])] * len(texts)
+        scores = []
+        for places, cosines in self.nearest(texts, k):
+            votes = (cosines @ self.toxic[places] + self.prior) / (cosines.sum() + 1)
+            scores.append((float(min(1.0, max(0.0, votes))), self.ids[places].tolist()))
+        return scores
 
 
 def toxic_emphasis(counts: Sequence[dict[str, int]], toxic: Sequence[int], number: dict[str, int]) -> np.ndarray:
@@ -124,11 +142,12 @@ def texts_with(docs: DataFrame, text: str, number: dict[str, int]) -> np.ndarray
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = known.value
-        held = np.zeros(len(number), int)
+        held = np.zeros(len(number) + 1, int)  # the last place counts unknown words
         for frame in frames:
             for content in frame["text"]:
-                held[[number[word] for word in words_in(content) if word in number]] += 1
-        found = np.flatnonzero(held)
+                words = set(WORD.findall((content or "").lower()))
+                held[np.fromiter(map(number.get, words, repeat(-1)), int, len(words))] += 1
+        found = np.flatnonzero(held[:-1])
         yield pd.DataFrame({"term": found, "n": held[found]})
 
     totals = docs.select(F.col(text).alias("text")).mapInPandas(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
@@ -165,7 +184,9 @@ def score_texts(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: st
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [shared.value.score(words_in(content)) for content in frame.pop("__text")]
+            texts, found = frame.pop("__text"), []
+            for at in range(0, len(frame), TEXTS_AT_ONCE):
+                found += shared.value.score([words_in(content) for content in texts[at : at + TEXTS_AT_ONCE]])
             frame["score"], frame["evidence"] = [s for s, _ in found], [e for _, e in found]
             frame["predicted"] = (frame["score"] >= THRESHOLD).astype("int32")
             yield frame[[id, "score", "predicted", "evidence"]]

@@ -197,8 +197,8 @@ def test_nearest_examples_equal_all_cosines():
         return vector / (np.linalg.norm(vector) or 1)
 
     vectors = np.stack([plain(own) for own in texts])
-    for query in [*texts[:60], Counter(["w1", "never-seen"]), Counter(["never-seen"])]:
-        places, cosines = index.nearest(query, 15)
+    queries = [*texts[:60], Counter(["w1", "never-seen"]), Counter(["never-seen"])]
+    for query, (places, cosines) in zip(queries, index.nearest(queries, 15), strict=True):
         every = vectors @ plain(query)
         assert np.allclose(cosines, np.sort(every[every > 0])[::-1][:15])
         assert np.allclose(every[index.ids[places]], cosines) and len(set(places)) == len(places)
