@@ -52,6 +52,22 @@ def test_repeated_strings_equal_brute_force(spark):
     assert repeats.remove_repeats(df.limit(0)).count() == 0
 
 
+def test_strings_are_sorted_a_share_at_a_time(spark, monkeypatch):
+    sizes, mark_repeats = [], repeats.mark_repeats
+
+    def measured(dealt, *args, **options):
+        sizes.append(dealt.agg(F.sum(F.octet_length("hashes"))).first()[0])
+        return mark_repeats(dealt, *args, **options)
+
+    monkeypatch.setattr(repeats, "mark_repeats", measured)
+    rng = np.random.default_rng(3)
+    text = lambda: "".join(rng.choice(list("abcdefgh "), 3000))
+    shared = text()
+    repeats.remove_repeats(spark.createDataFrame([(i, text() + shared) for i in range(20)], "doc_id bigint, text string")).count()
+    samples = 4 * 20 * len(repeats.sample_places(6000, 30))
+    assert max(sizes[: repeats.TURNS]) < 0.5 * samples and sum(sizes[: repeats.TURNS]) == samples
+
+
 def test_simhash_components_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     base = [" ".join(rng.choice(["red", "blue", "green", "gold", "grey"], 200)) for _ in range(6)]
