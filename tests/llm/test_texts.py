@@ -68,6 +68,14 @@ def test_strings_are_sorted_a_share_at_a_time(spark, monkeypatch):
     assert max(sizes[: repeats.TURNS]) < 0.5 * samples and sum(sizes[: repeats.TURNS]) == samples
 
 
+def test_pages_send_more_runs_than_keys():
+    rng = np.random.default_rng(3)
+    runs = [rng.integers(0, 1 << 63, 400).astype(np.uint64) * np.uint64(2) for _ in range(50)]
+    dealt = repeats.deal_out(runs, range(50), range(50), page_text.LEAST_BUCKETS, "<u8")
+    size = lambda name: dealt[name].map(len).sum()
+    assert size("keys") + size("ids") + size("counts") < size("hashes")
+
+
 def test_simhash_components_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     base = [" ".join(rng.choice(["red", "blue", "green", "gold", "grey"], 200)) for _ in range(6)]
