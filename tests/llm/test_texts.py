@@ -14,6 +14,18 @@ from lodestar.llm.queries import URL_RULES, vocabulary_path
 DOCS = "doc_id bigint, text string, source string"
 
 
+def test_a_worker_encodes_each_word_of_a_large_text_once(monkeypatch):
+    with open(vocabulary_path(), encoding="utf-8") as file:
+        vocabulary = bpe.Vocabulary(file.read())
+    texts = [" ".join(f"{a:c}{b:c}{i:c}" for a in range(97, 123) for b in range(97, 123)) for i in range(0x4E00, 0x4E00 + 400)]
+    encoded, encode_words = [], vocabulary.encode_words
+    monkeypatch.setattr(vocabulary, "encode_words", lambda words: encoded.append(len(words)) or encode_words(words))
+    first = list(vocabulary.encode(texts))
+    assert sum(encoded) >= 26 * 26 * 400
+    encoded.clear()
+    assert list(vocabulary.encode(texts)) == first and sum(encoded) == 0
+
+
 def test_bpe_equals_the_tokenizers_library(spark):
     texts = ["", None, "Hello  world\n\n it's 42…", "a" * 300, " " * 50 + "x", "<|endoftext|>é漢字\t1.5", "x\0 y", "the the The", "long  text\n" * 200_000]
     reference = Tokenizer.from_file(vocabulary_path())
