@@ -179,6 +179,15 @@ def test_licences_are_named(spark):
     assert [(r.doc_id, r.position, r.family) for r in found] == [(900, 1, "mit")]
 
 
+def test_licences_are_learnt_from_every_paragraph(spark, monkeypatch):
+    learnt, fit = [], licences.LogisticRegression.fit
+    monkeypatch.setattr(licences.LogisticRegression, "fit", lambda self, rows: learnt.append(rows.where("label = 0").count()) or fit(self, rows))
+    docs = spark.range(6_000).selectExpr("id AS doc_id", "concat('Plain words about thing ', id, '.\\nAnother line ', id, '.\\nLast of ', id) AS text")
+    notice = spark.createDataFrame([(-1, "Released under the MIT License.")], docs.schema)
+    assert [(r.doc_id, r.family) for r in licences.scan_licences(docs.unionAll(notice)).collect()] == [(-1, "mit")]
+    assert learnt == [18_000]
+
+
 def test_relatives_of_a_licence_and_odd_rows(spark):
     notice = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License"
     rows = [(i, f"Some plain words about thing number {i} here.\nAnother line {i}.") for i in range(200)]
