@@ -80,6 +80,25 @@ def test_strings_are_sorted_a_share_at_a_time(spark, monkeypatch):
     assert max(sizes[: repeats.TURNS]) < 0.5 * samples and sum(sizes[: repeats.TURNS]) == samples
 
 
+def test_marks_of_many_documents_return_to_their_strings():
+    rng = np.random.default_rng(4)
+    texts = [rng.bytes(n) for n in (0, 5, 29, 30, 400, 3000, 700)]
+    at = repeats.all_sample_places([len(t) for t in texts], 30)
+    hashes = repeats.all_hashes(texts, at, 30)
+    for text, places, own in zip(texts, at, hashes):
+        assert places.tolist() == repeats.sample_places(len(text), 30).tolist()
+        assert own.tolist() == repeats.string_hashes(text, places, 30).tolist()
+    expected = [rng.random(len(own)) < 0.3 for own in hashes]
+    expected[5][:] = False
+    marked_in, marks = [], []
+    for own, marked in zip(hashes, expected):
+        bucket = repeats.bucket_of(own, 40)
+        sent = rng.permutation(np.unique(bucket[marked]))
+        marked_in.append(sent if len(sent) else None)
+        marks.append([np.packbits(marked[bucket == b]).tobytes() for b in sent] if len(sent) else None)
+    assert [m.tolist() for m in repeats.marked(hashes, 40, marked_in, marks)] == [m.tolist() for m in expected]
+
+
 def test_pages_send_more_runs_than_keys():
     rng = np.random.default_rng(3)
     runs = [rng.integers(0, 1 << 63, 400).astype(np.uint64) * np.uint64(2) for _ in range(50)]
