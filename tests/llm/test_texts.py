@@ -107,6 +107,13 @@ def test_pages_send_more_runs_than_keys():
     assert size("keys") + size("ids") + size("counts") < size("hashes")
 
 
+def test_each_share_of_the_runs_is_small():
+    runs = [np.random.default_rng(3).integers(0, 1 << 63, 20_000).astype(np.uint64) * np.uint64(2)]
+    dealt = [repeats.deal_out(runs, [1], [1], page_text.LEAST_BUCKETS, "<u8", turn, page_text.TURNS) for turn in range(page_text.TURNS)]
+    sizes = [share["hashes"].map(len).sum() for share in dealt]
+    assert sum(sizes) == 8 * 20_000 and max(sizes) < 0.15 * sum(sizes)
+
+
 def test_simhash_components_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     base = [" ".join(rng.choice(["red", "blue", "green", "gold", "grey"], 200)) for _ in range(6)]
