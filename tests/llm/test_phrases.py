@@ -1,6 +1,7 @@
 """Phrase mining against plain counting."""
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -44,6 +45,17 @@ def _rows():
     return [*rows, ("de", "one two three " * 400 + "q" * 5000 + " one two")]
 
 
+def test_phrases_of_a_long_text_need_little_memory():
+    finder = phrases.PhraseFinder(3)
+    text = "some words of a long text " * 80_000
+    tracemalloc.start()
+    for part, end in finder.parts([text]):
+        finder.phrases(part, end, 0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * len(text)
+
+
 @pytest.mark.parametrize("most_words", [2, 3, 4])
 @pytest.mark.parametrize("at_once", [97, 1 << 20])  # also with phrases across the ends of parts
 def test_equals_plain_counting(spark, monkeypatch, most_words, at_once):
