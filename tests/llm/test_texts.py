@@ -99,6 +99,25 @@ def test_marks_of_many_documents_return_to_their_strings():
     assert [m.tolist() for m in repeats.marked(hashes, 40, marked_in, marks)] == [m.tolist() for m in expected]
 
 
+def test_ranges_of_many_documents_are_read_at_once():
+    pack = lambda *numbers: np.array(numbers, "<i8").tobytes()
+    # A text shorter than the strings has a range that ends before it starts.
+    at = repeats.places_in([b"", pack(1, 10), pack(0), pack(4)], [b"", pack(3, 12), pack(-9), pack(6)])
+    assert [own.tolist() for own in at] == [[], [1, 2, 10, 11], [], [4, 5]]
+
+
+def test_equal_fingerprints_are_neighbours():
+    rng = np.random.default_rng(6)
+    few = rng.integers(0, 1 << 62, 300).astype(np.uint64)
+    # These differ in their first bits alone.
+    alike = few[:20, None] ^ (np.arange(8, dtype=np.uint64) << np.uint64(61))
+    for hashes in (few, rng.choice(few, 5000), rng.choice(alike.ravel(), 5000), rng.choice(few, 5000).astype("<u4"), few[:1], few[:0]):
+        order = repeats.equal_together(hashes)
+        assert sorted(order) == list(range(len(hashes)))
+        ranked = hashes[order]
+        assert np.count_nonzero(ranked[1:] != ranked[:-1]) == max(len(np.unique(hashes)) - 1, 0)
+
+
 def test_pages_send_more_runs_than_keys():
     rng = np.random.default_rng(3)
     runs = [rng.integers(0, 1 << 63, 400).astype(np.uint64) * np.uint64(2) for _ in range(50)]
