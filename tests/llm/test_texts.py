@@ -211,6 +211,16 @@ def test_names_never_hide_the_article(spark):
     assert got == {0: "a", 1: "a", 2: "a", 3: "a b c d x", 4: "a"}
 
 
+def test_runs_of_many_pages_are_found_at_once():
+    words = [f"w{i % 7}" for i in range(30)]
+    texts = [" ".join(words), "", "too short", " ".join(words[7:]), " ".join(words), " ".join(words), "a b c d e f g h"]
+    hosts = ["h", "h", "h", "h", "g", None, "h"]
+    runs = page_text.token_runs(hosts, [text.encode() for text in texts])
+    assert [len(own) for own in runs] == [23, 0, 0, 16, 23, 0, 1]
+    assert runs[0][7:].tolist() == runs[3].tolist() and len(set(runs[0])) == 7
+    assert not set(runs[0]) & {*runs[4], *runs[6]}
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     text = "this page is stored under two addresses of one host"
     rows = [(1, "http://h/1", f"<p>{text}</p>"), (2, "http://h/2", f"<p>{text}</p><nav>x</nav>"), (3, None, text), (4, None, f"{text} too")]
